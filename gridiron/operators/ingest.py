@@ -47,7 +47,10 @@ def ingest_plays(raw: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS) -> Data
     kept = raw.filter(F.col("week").between(*weeks))
     latest = Window.partitionBy("id").orderBy(F.col("landed_at").desc())
     ranked = kept.withColumn("_delivery", F.row_number().over(latest)).filter("_delivery = 1")
-    return ranked.select([F.col(old).alias(new) for old, new in PLAY_COLUMNS])
+    out = [F.col(old).alias(new) for old, new in PLAY_COLUMNS]
+    # Landing times are wall-clock UTC; expose them as Spark timestamps.
+    out[-1] = F.col("landed_at").cast("timestamp").alias("landed_at")
+    return ranked.select(out)
 
 
 def ingest_play_stats(raw: DataFrame) -> DataFrame:

@@ -18,10 +18,9 @@ from gridiron.functions.columns import count_where, flag, is_true, mean_where, r
 from gridiron.operators.charting import CHARTED_STEPS, CORRECTED_CHARTED_STEPS
 from gridiron.operators.rosters import PARTICIPATION_STEPS, STINT_STEPS
 from gridiron.operators.sqlchain import chain, sql_with
+from gridiron.operators.players import KEY, LABEL_TYPES, conform, div_sql, with_labels, with_participation
 from gridiron.operators.standard import STANDARD_STEPS
 
-KEY = ["season", "player_id"]
-
 VOLUME_COLUMNS = ["pass_attempts", "completions", "pass_yards", "pass_td", "interceptions",
                   "sacks_taken", "sacks_yards_lost", "dropbacks"]
 EFFICIENCY_COLUMNS = ["completion_pct", "yards_per_att", "adj_yards_per_att", "yards_per_dropback",
@@ -123,17 +122,6 @@ def passer_seasons(charted: DataFrame, rules: str = "coded") -> DataFrame:
     )
 
 
-def with_participation(players: DataFrame, first_parts: DataFrame, columns: list[str]) -> DataFrame:
-    """Left-join participation counts (as longs) from each player's first row."""
-    p = first_parts.select(*KEY, *[F.col(c).cast("long").alias(c) for c in columns])
-    return players.join(p, KEY, "left")
-
-
-def with_labels(players: DataFrame, stints: DataFrame, columns: list[str]) -> DataFrame:
-    """Left-join roster labels from the one-row-per-player-season stints."""
-    return players.join(stints.select(*KEY, *columns), KEY, "left")
-
-
 def passer_totals_all_plays(standard: DataFrame, stints: DataFrame) -> DataFrame:
     """Passer totals over every play naming a passer, whatever its type."""
     totals = (standard.filter(F.col("passer_player_id").isNotNull())
@@ -147,19 +135,6 @@ def passer_totals_all_plays(standard: DataFrame, stints: DataFrame) -> DataFrame
         "interceptions")
 
 
-def conform(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
-    """Fixed column order and types; columns the frame lacks become typed nulls."""
-    out = []
-    for c in columns:
-        t = types.get(c, "double")
-        out.append((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c))
-    return df.select(*out)
-
-
-LABEL_TYPES = {"season": "int", "player_id": "string", "player_name": "string",
-               "team_id": "string", "team_name": "string", "conference": "string",
-               "position": "string", "position_group": "string"}
-
 PASSING_TYPES = {**LABEL_TYPES, **{c: "long" for c in [
     "games", "starts", "dropbacks", "pass_attempts", "sacks_taken", "pressures_faced",
     "completions", "pass_yards", "pass_td", "interceptions", "sacks_yards_lost", "air_yards", "yac"]}}
@@ -226,9 +201,7 @@ FROM (
 """
 
 
-def _div(a: str, b: str) -> str:
-    return f"CASE WHEN ({b}) = 0 THEN NULL ELSE CAST({a} AS DOUBLE) / ({b}) END"
-
+_div = div_sql
 
 PASSER_RATES_SQL = f"""
 SELECT *,
