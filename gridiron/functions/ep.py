@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from gridiron.functions.columns import col
 
 
+EP_DIGITS = 10
+
+
 @dataclass(frozen=True)
 class EPModel:
     """Linear expected-points model; the defaults are the stock coefficients."""
@@ -29,9 +32,15 @@ class EPModel:
         return ep_features(down, distance, yardline)
 
     def expected_points(self, down, distance, yardline) -> Column:
+        """EP rounded to ``EP_DIGITS`` places, so states of equal value score equal.
+
+        Without the rounding, two states whose EP is mathematically the same
+        (third-and-10 at the 30 and first-and-10 at the 50) can differ in
+        the last bit, and a play between them would count as a success.
+        """
         d, k, y = ep_features(down, distance, yardline)
-        return (F.lit(self.intercept) + F.lit(self.down) * d
-                + F.lit(self.log_distance) * k + F.lit(self.field) * y)
+        return F.round(F.lit(self.intercept) + F.lit(self.down) * d
+                       + F.lit(self.log_distance) * k + F.lit(self.field) * y, EP_DIGITS)
 
 
 def ep_features(down, distance, yardline) -> tuple[Column, Column, Column]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gridiron.operators.sqlchain import chain
+from gridiron.operators.sqlchain import chain, sql_with
 from gridiron.operators.standard import CORRECTED_SCORED_STEPS, SCORED_STEPS
 from gridiron.sources.schemas import CHARTING_COLUMNS
 
@@ -36,3 +36,18 @@ CORRECTED_CHARTED_PLAYS_SQL = CHARTED_PLAYS_SQL.replace("scored_plays", "correct
 CHARTED_STEPS = chain(SCORED_STEPS, [("charted_plays", CHARTED_PLAYS_SQL)])
 CORRECTED_CHARTED_STEPS = chain(CORRECTED_SCORED_STEPS,
                                 [("corrected_charted_plays", CORRECTED_CHARTED_PLAYS_SQL)])
+
+PLAY_SITUATIONS_SQL = sql_with(CHARTED_STEPS, """
+SELECT play_id,
+       coalesce(epa > 0, false) AS success,
+       coalesce(is_pass = 1 AND yards_gained >= 20, false) AS explosive_pass,
+       coalesce(is_rush = 1 AND yards_gained >= 10, false) AS explosive_rush,
+       coalesce(down IN (1, 2), false) AS early,
+       coalesce(down IN (3, 4), false) AS late,
+       coalesce(distance <= 2, false) AS short,
+       coalesce(yardline_100 <= 20, false) AS red_zone,
+       coalesce(defenders_in_box <= 6, false) AS light_box,
+       coalesce(defenders_in_box >= 7, false) AS heavy_box,
+       coalesce(air_yards >= 20, false) AS deep
+FROM charted_plays
+""")

@@ -26,11 +26,11 @@ from gridiron.operators.sqlchain import chain, sql_with
 
 COVERAGE, RUSH, SACK, TACKLE, BALL = "coverage", "pass_rush", "sack", "tackle", "ball"
 
-# Role -> (id column, test a play must pass to credit that role).
+# Role -> (id column, 0/1 flag that must be 1 for the play to credit the role).
 ROLE_TESTS = {
-    COVERAGE: ("primary_defender_id", F.col("is_pass") == 1),
-    RUSH: ("pass_rusher_id", F.col("pressure") == 1),
-    SACK: ("sacker_id", F.col("sack") == 1),
+    COVERAGE: ("primary_defender_id", "is_pass"),
+    RUSH: ("pass_rusher_id", "pressure"),
+    SACK: ("sacker_id", "sack"),
     TACKLE: ("defender_id", None),
     BALL: ("primary_pass_defender_id", None),
 }
@@ -74,10 +74,10 @@ DEFENSE_TYPES = {**LABEL_TYPES, **{c: "long" for c in [
 def defender_roles(charted: DataFrame) -> DataFrame:
     """One row per (play, credited player, role), with the play columns the metrics read."""
     structs = []
-    for role, (id_col, test) in ROLE_TESTS.items():
+    for role, (id_col, flag) in ROLE_TESTS.items():
         ok = F.col(id_col).isNotNull()
-        if test is not None:
-            ok = ok & is_true(test)
+        if flag is not None:
+            ok = ok & is_true(F.col(flag) == 1)
         structs.append(F.when(ok, F.struct(F.col(id_col).alias("player_id"),
                                            F.lit(role).alias("role"))))
     needed = ["season", "complete", "yards_gained", "touchdown", "interception", "pass_breakup",

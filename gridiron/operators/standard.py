@@ -223,9 +223,9 @@ FROM (
 
 
 def _ep_sql(d: str, k: str, y: str) -> str:
-    return (f"(-0.6 - 0.7 * least(greatest(coalesce({d}, 1), 1), 4)"
+    return (f"round(-0.6 - 0.7 * least(greatest(coalesce({d}, 1), 1), 4)"
             f" - 0.9 * ln(1 + greatest(coalesce({k}, 10), 0))"
-            f" + 7 * (100 - least(greatest(coalesce({y}, 50), 0), 100)) / 100.0)")
+            f" + 7 * (100 - least(greatest(coalesce({y}, 50), 0), 100)) / 100.0, 10)")
 
 
 def _epa_sql(source: str, corrected: bool) -> str:

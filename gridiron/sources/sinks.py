@@ -48,13 +48,16 @@ def write_season_csv(df: DataFrame, path: str, season_col: str = "season") -> No
     """One CSV folder per season with header and blank nulls.
 
     The partition column is a copy of the season, so ``season`` itself stays
-    in every file and the column order is the frame's order.
+    in every file and the column order is the frame's order.  Nulls are
+    written blank and empty strings as ``""``, and white space is kept, so a
+    read back with a header gives the same values.
     """
     (df.withColumn("season_folder", F.col(season_col))
        .write.mode("overwrite")
        .option("header", True)
        .option("nullValue", "")
-       .option("emptyValue", "")
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .partitionBy("season_folder")
        .csv(path))
 

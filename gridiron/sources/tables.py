@@ -21,13 +21,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_any(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read ``path`` with a declared schema, picking the format from its suffix."""
+def read_any(spark: SparkSession, path: str, schema: T.StructType,
+             fmt: str | None = None) -> DataFrame:
+    """Read ``path`` with a declared schema; ``fmt`` defaults to the path's suffix."""
     low = path.lower().rstrip("/")
-    if low.endswith(".csv"):
+    fmt = fmt or ("csv" if low.endswith(".csv") else "json" if low.endswith(".json")
+                  else "parquet")
+    if fmt == "csv":
         text = spark.read.option("header", True).csv(path)
         return text.select([_csv_field(text, f) for f in schema.fields])
-    if low.endswith(".json"):
+    if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -53,10 +56,10 @@ def read_play_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rosters(spark: SparkSession, path: str) -> DataFrame:
-    """Read a roster CSV written by :func:`gridiron.sources.sinks.write_season_csv`."""
+    """Read roster CSV (a file, or a folder written one sub-folder per season)."""
     from gridiron.operators.rosters import ROSTER_SCHEMA
-    return read_any(spark, path, ROSTER_SCHEMA)
+    return read_any(spark, path, ROSTER_SCHEMA, fmt="csv")
 
 
-def read_participation(spark: SparkSession, path: str) -> DataFrame:
-    return read_any(spark, path, SCHEMAS["participation"])
+def read_participation(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    return read_any(spark, path, SCHEMAS["participation"], fmt)
