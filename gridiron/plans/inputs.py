@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridiron.functions.ep import STOCK_MODEL, EPModel
 from gridiron.operators import attribution, charting, ingest, rosters, standard
@@ -22,11 +23,22 @@ class PlayData:
     """Lazily derived play and roster frames for one folder of landed tables."""
 
     def __init__(self, spark: SparkSession, root: str, rules: str = "coded",
-                 model: EPModel = STOCK_MODEL):
+                 model: EPModel = STOCK_MODEL, seasons: tuple[int, int] | None = None):
         self.spark, self.root, self.rules, self.model = spark, root, rules, model
+        self.seasons = seasons
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self.seasons is not None and "season" in df.columns:
+            # A literal range on the partition/season column: pruned at the scan.
+            df = df.filter(F.col("season").between(*self.seasons))
+        return df
+
+    def use_stored_scored(self, scored: DataFrame) -> "PlayData":
+        """Take scored plays from a stored table; charted plays then build on it."""
+        self.__dict__["scored"] = scored
+        self.__dict__.pop("charted", None)
+        return self
 
     @cached_property
     def plays(self) -> DataFrame:
