@@ -15,8 +15,14 @@ from gridiron.sources.schemas import CHARTING_COLUMNS
 
 
 def distinct_charting(charting: DataFrame) -> DataFrame:
-    """One charting row per play id (repeats are exact copies)."""
-    return charting.select("play_id", *CHARTING_COLUMNS).distinct()
+    """One charting row per play id.
+
+    Rows sharing a play id are exact copies, so keeping any one of them is
+    the same as a full ``distinct``; unlike ``distinct``, de-duplicating on
+    the key alone lets Catalyst prune the charting columns a query never
+    reads, down to the Parquet scan.
+    """
+    return charting.select("play_id", *CHARTING_COLUMNS).dropDuplicates(["play_id"])
 
 
 def charted_plays(scored: DataFrame, charting: DataFrame) -> DataFrame:

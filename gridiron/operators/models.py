@@ -10,7 +10,9 @@
   models (logistic and linear regression with an intercept) on features the
   caller names, then compare each player's actual outcome with the summed
   predictions over their plays.  With an intercept the residuals sum to
-  zero, so the attempt-weighted mean of either metric is zero.
+  zero, so the attempt-weighted mean of either metric is zero.  The model
+  input is staged as a written table first, so the optimizer's passes read
+  compact Parquet rather than recomputing attribution and joins each time.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from gridiron.functions.ep import ep_features
 from gridiron.operators.passing import pass_rows
 from gridiron.operators.players import KEY
 from gridiron.operators.rushing import carries
+from gridiron.sources.sinks import stage
 
 EP_FEATURES = ["down", "distance", "yardline_100"]
 COEFFICIENTS = ["b0", "b1", "b2", "b3"]
@@ -38,6 +41,12 @@ FIT_SCHEMA = T.StructType([T.StructField("season", T.IntegerType()),
                            *[T.StructField(b, T.DoubleType()) for b in COEFFICIENTS],
                            T.StructField("n", T.LongType())])
 
+# A tiny ridge penalty keeps the fits well posed when missing-value flags are
+# collinear.  Spark ML never penalizes the intercept, so the fitted values still
+# average to the observed mean, which is what makes the "over expected"
+# metrics average to zero.
+RIDGE = 1e-6
+
 # Default model inputs; a missing value becomes 0 beside a 0/1 "known" flag.
 COMPLETION_FEATURES = ["down", "distance", "yardline_100", "air_yards", "pressure", "blitz",
                        "play_action_flag", "screen_pass_flag"]
@@ -109,9 +118,10 @@ def completion_over_expected(charted: DataFrame,
                 .withColumnRenamed("passer_player_id", "player_id")
                 .withColumn("label", F.coalesce(F.col("complete"), F.lit(0)).cast("double")))
     data, names = _model_inputs(attempts, features)
+    data = stage(data.select(*KEY, "label", *names), "completion_model_input")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
-        LogisticRegression(maxIter=200, regParam=0.0, tol=1e-10, fitIntercept=True)])
+        LogisticRegression(maxIter=100, regParam=RIDGE, tol=1e-9, fitIntercept=True)])
     scored = pipeline.fit(data).transform(data)
     prob = vector_to_array(F.col("probability"))[1]
     return (scored.select(*KEY, "label", prob.alias("p"))
@@ -130,11 +140,12 @@ def rush_over_expected(charted: DataFrame, features: list[str] = RUSH_FEATURES)
     """
     rows = carries(charted)
     data, names = _model_inputs(rows, features)
+    data = stage(data.select(*KEY, "yards_gained", *names), "rush_model_input")
     known = data.filter(F.col("yards_gained").isNotNull()).withColumn(
         "label", F.col("yards_gained").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.0, fitIntercept=True)])
+        LinearRegression(solver="normal", regParam=RIDGE, fitIntercept=True)])
     model = pipeline.fit(known)
     scored = model.transform(data)
     expected = F.when(F.col("yards_gained").isNotNull(), F.col("prediction"))

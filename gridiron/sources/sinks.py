@@ -27,6 +27,18 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/gridiron/{name}/{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Cuts the lineage: an iterative consumer (a model fit) re-reads compact
+    Parquet on every pass instead of recomputing the plan, and a lost
+    executor recomputes from the written table.
+    """
+    path = output_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by=("season",)) -> None:
     """Write ``df`` as Parquet partitioned by season.
 
