@@ -23,6 +23,7 @@ from gridiron.operators.rosters import STINT_STEPS
 from gridiron.operators.sqlchain import chain, sql_with
 from gridiron.plans.inputs import PlayData
 from gridiron.sources import sinks
+from gridiron.sources.tables import read_any
 
 PUBLISHED_PASSING_COLUMNS = ["season", "player_id", "team_id", "completion_pct", "yards_per_att",
                              "epa_per_dropback", "success_rate"]
@@ -58,8 +59,8 @@ def player_tables(data: PlayData, with_models: bool = True) -> dict[str, DataFra
 
 
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True)
-            .option("enforceSchema", False).csv(path).select(*schema.fieldNames()))
+    """A table written by ``write_season_csv``, typed by name with ``schema``."""
+    return read_any(spark, path, schema, fmt="csv")
 
 
 def write_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], out: str

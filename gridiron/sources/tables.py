@@ -28,13 +28,25 @@ def read_any(spark: SparkSession, path: str, schema: T.StructType,
     fmt = fmt or ("csv" if low.endswith(".csv") else "json" if low.endswith(".json")
                   else "parquet")
     if fmt == "csv":
-        text = spark.read.option("header", True).csv(path)
+        text = read_csv_text(spark, path)
         return text.select([_csv_field(text, f) for f in schema.fields])
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     return spark.read.schema(schema).parquet(path)
 
 
+# Stands in for a quoted empty field while reading, so it is not taken for null.
+EMPTY_MARK = "\ue000"
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header, every column as text: a blank field is null, ``""`` is empty."""
+    text = (spark.read.option("header", True).option("emptyValue", EMPTY_MARK)
+            .option("enforceSchema", False).csv(path))
+    return text.select([F.when(F.col(f"`{c}`") == EMPTY_MARK, F.lit(""))
+                        .otherwise(F.col(f"`{c}`")).alias(c) for c in text.columns])
+
+
 def _csv_field(text: DataFrame, field: T.StructField):
     """A CSV column cast by name; absent columns and nested fields become null."""
     if field.name not in text.columns or isinstance(field.dataType, T.StructType):
