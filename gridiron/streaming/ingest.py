@@ -1,18 +1,20 @@
 """Continuous ingest of plays and play stats with Structured Streaming.
 
 Plays and stat lines land as Parquet files.  A file stream reads each new
-file once (the checkpoint records which), and ``foreachBatch`` upserts the
-micro-batch into a keyed, versioned table: per key the row with the latest
-``landed_at`` wins, so late re-deliveries replace earlier rows and exact
-repeats change nothing.  The micro-batch id is the version number, so a
-batch replayed after a stop rewrites the same version from the same base:
-no play is lost or doubled across restarts.
+file once (the checkpoint records which).  For plays, ``foreachBatch``
+upserts the micro-batch into a keyed, versioned table: per key the row with
+the latest ``landed_at`` wins, so late re-deliveries replace earlier rows
+and exact repeats change nothing.  The micro-batch id is the version number,
+so a batch replayed after a stop rewrites the same version from the same
+base: no play is lost or doubled across restarts.  Stat lines never change,
+so they are de-duplicated by the stream and appended.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from gridiron.operators import audits
 from gridiron.operators.ingest import PLAY_COLUMNS, REGULAR_WEEKS, STAT_COLUMNS
@@ -50,10 +52,6 @@ def plays_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, keys=["play_id"], order_col="landed_at")
 
 
-def stats_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, keys=["game_id", "stat_seq"], order_col="stat_seq")
-
-
 def start_play_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
                       max_files: int | None = None):
     """Stream plays landing at ``source`` (path or glob) into the play table at ``out``."""
@@ -66,12 +64,23 @@ def start_play_ingest(spark: SparkSession, source: str, out: str, available_now:
 
 def start_stat_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
                       max_files: int | None = None):
-    """Stream stat lines landing at ``source`` into a table keyed by (game_id, stat_seq)."""
+    """Stream stat lines landing at ``source`` into an append-only table, each line once.
+
+    Stat lines never change once landed (rows sharing (game_id, stat_seq)
+    are copies), so no merge is needed: the stream's own de-duplication
+    state drops repeats and the Parquet sink appends each batch exactly once
+    (its commit log is what readers follow).  A batch costs what it holds,
+    not what the table holds.
+    """
     reader = spark.readStream.schema(PLAY_STATS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return upsert_stream(reader.parquet(source).select(*STAT_COLUMNS),
-                         stats_table(spark, f"{out}/table"), f"{out}/checkpoint", available_now)
+    lines = reader.parquet(source).select(*STAT_COLUMNS).dropDuplicates(["game_id", "stat_seq"])
+    writer = (lines.writeStream.format("parquet").outputMode("append")
+              .option("path", f"{out}/table").option("checkpointLocation", f"{out}/checkpoint"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def current_plays(spark: SparkSession, path: str) -> DataFrame:
@@ -84,10 +93,10 @@ def current_plays(spark: SparkSession, path: str) -> DataFrame:
 
 def current_stats(spark: SparkSession, path: str) -> DataFrame:
     """The streamed stat table at ``path`` (empty before the first batch)."""
-    df = stats_table(spark, path).read()
-    if df is None:
-        df = spark.createDataFrame([], PLAY_STATS)
-    return df.select(*STAT_COLUMNS)
+    try:
+        return spark.read.schema(PLAY_STATS).parquet(path).select(*STAT_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], PLAY_STATS).select(*STAT_COLUMNS)
 
 
 def stream_ingest_plays(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -91,3 +91,20 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     got = streaming.current_plays(spark, f"{out}/table")
     want = PlayData(spark, folder).plays.select(*INGESTED_PLAY_COLUMNS)
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+def test_stat_stream_appends_each_line_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    raw = pq.read_table(f"{folder}/play_stats.parquet")
+    landing = tmp_path / "stats"
+    landing.mkdir()
+    half = raw.num_rows // 2
+    pq.write_table(raw.slice(0, half), landing / "part-0.parquet")
+    out = str(tmp_path / "streamed_stats")
+    streaming.start_stat_ingest(spark, str(landing), out).awaitTermination()
+    pq.write_table(raw.slice(half), landing / "part-1.parquet")
+    pq.write_table(raw.slice(0, 10), landing / "part-2.parquet")
+    streaming.start_stat_ingest(spark, str(landing), out).awaitTermination()
+    got = streaming.current_stats(spark, f"{out}/table")
+    want = PlayData(spark, folder).stats
+    assert rows(got.toPandas()) == rows(want.toPandas())
