@@ -7,9 +7,14 @@
   grouped pandas function.  One pass over the plays, whatever their number,
   and only 14 numbers per season ever meet Python.
 * ``completion_over_expected`` and ``rush_over_expected`` fit Spark ML
-  models (logistic and linear regression with an intercept) on features the
-  caller names, then compare each player's actual outcome with the summed
-  predictions over their plays.  With an intercept the residuals sum to
+  models (a binomial GLM with the logit link, solved by iteratively
+  reweighted least squares, and linear least squares, both with an
+  intercept) on features the caller names, then compare each player's
+  actual outcome with the summed predictions over their plays.  IRLS is
+  Newton's method: each pass over the data is one distributed aggregate of
+  a small weighted normal-equation system, it converges in a handful of
+  passes, and it stops at the exact optimum rather than wherever a line
+  search gives up.  With an intercept the residuals sum to
   zero, so the attempt-weighted mean of either metric is zero.  The model
   input is staged as a written table first, so the optimizer's passes read
   compact Parquet rather than recomputing attribution and joins each time.
@@ -20,10 +25,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,8 +113,9 @@ def completion_over_expected(charted: DataFrame,
                              features: list[str] = COMPLETION_FEATURES) -> DataFrame:
     """Completion rate minus mean fitted completion probability per passer-season.
 
-    Attempts are pass rows with a receiver and no sack.  The model is an
-    unregularized logistic regression with an intercept, fitted in Spark ML.
+    Attempts are pass rows with a receiver and no sack.  The model is a
+    logistic regression with an intercept (Spark ML's binomial GLM, fitted by
+    IRLS to a tolerance of 1e-9).
     """
     attempts = (pass_rows(charted)
                 .filter(~is_true(F.col("sack") == 1) & F.col("receiver_player_id").isNotNull())
@@ -121,10 +125,10 @@ def completion_over_expected(charted: DataFrame,
     data = stage(data.select(*KEY, "label", *names), "completion_model_input")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=RIDGE, tol=1e-9, fitIntercept=True)])
+        GeneralizedLinearRegression(family="binomial", link="logit", regParam=RIDGE,
+                                    tol=1e-9, maxIter=50, fitIntercept=True)])
     scored = pipeline.fit(data).transform(data)
-    prob = vector_to_array(F.col("probability"))[1]
-    return (scored.select(*KEY, "label", prob.alias("p"))
+    return (scored.select(*KEY, "label", F.col("prediction").alias("p"))
             .groupBy(*KEY)
             .agg(F.count(F.lit(1)).cast("long").alias("attempts"),
                  F.avg("label").alias("completion_rate"),
