@@ -154,11 +154,15 @@ def upsert_late_plays(spark: SparkSession, store: str, plays_raw: DataFrame,
 
     The store is a versioned table keyed by play_id: per play the row of the
     latest ``landed_at`` wins, plays not in the batch keep their stored row,
-    and nothing is deleted.  Each merge writes a new version that counts only
-    once committed, so a merge stopped part way is simply run again (with the
-    same ``version`` it rewrites the same folder).  Returns the merged table.
+    and nothing is deleted.  The store is split by season and a merge reads
+    and rewrites only the seasons its batch touches, so its cost follows the
+    batch, not the stored history.  Each merge writes a new version that
+    counts only once committed, so a merge stopped part way is simply run
+    again (with the same ``version`` it rewrites the same folder).  Returns
+    the merged table.
     """
-    table = sinks.VersionedTable(spark, store, keys=["play_id"], order_col="landed_at")
+    table = sinks.VersionedTable(spark, store, keys=["play_id"], order_col="landed_at",
+                                 partition_by=("season",))
     n = table.merge(scored_deliveries(plays_raw, stats_raw), version=version)
     return table.read(n)
 

@@ -81,17 +81,29 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A keyed table stored as immutable, numbered version folders.
+    """A keyed table stored as immutable, numbered versions of its partitions.
 
     ``merge`` upserts a batch: per key the row with the latest ``order_col``
     wins, stored rows whose key is not in the batch are kept unchanged, and
-    nothing is deleted.  Version ``n`` is written to ``v=<n>`` and counts only
-    once Spark has committed it (its ``_SUCCESS`` marker exists), so a stop part
-    way leaves the previous version as the current one, and re-running the
-    merge for the same ``n`` rewrites the same folder.  Because the latest row
-    wins, merging the same batch twice gives the same table.
+    nothing is deleted.
+
+    The table is split by the integer columns ``partition_by`` (for plays:
+    ``season``), which must follow from the key (a play never changes
+    season).  Version ``n`` is written to ``v=<n>`` and holds only the
+    partitions its batch touched; the current table takes each partition
+    from the newest committed version that holds it.  A merge therefore
+    reads and rewrites the partitions its batch touches, never the whole
+    table.  Without ``partition_by`` the table is one partition.
+
+    A version counts only once Spark has committed it (its ``_SUCCESS``
+    marker exists), so a stop part way leaves the previous versions as the
+    current state, and re-running the merge for the same ``n`` rewrites the
+    same folder from the same base.  Because the latest row wins, merging
+    the same batch twice gives the same table.
     """
 
+    PART_SUFFIX = "_part"
+
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order_col: str,
                  partition_by: tuple[str, ...] = ()):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
@@ -102,41 +114,75 @@ class VersionedTable:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _glob(self, pattern: str) -> list[str]:
+        p, fs = self._fs(pattern)
+        found = fs.globStatus(p)
+        return [] if found is None else [str(st.getPath().toString()) for st in found]
+
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
-        root, fs = self._fs(self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                marker, _ = self._fs(f"{self.path}/{name}/_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        markers = self._glob(f"{self.path}/v=*/_SUCCESS")
+        return sorted(int(m.rstrip("/").split("/")[-2][2:]) for m in markers)
 
     def version_path(self, n: int) -> str:
         return f"{self.path}/v={n:012d}"
 
+    def _folder(self, values: tuple) -> str:
+        """The sub-folder of a version holding the partition with ``values``."""
+        return "/".join(f"{c}{self.PART_SUFFIX}="
+                        f"{'__HIVE_DEFAULT_PARTITION__' if v is None else int(v)}"
+                        for c, v in zip(self.partition_by, values))
+
+    def _leaves(self, upto: int | None = None) -> dict[str, str]:
+        """Partition folder name -> path of its newest committed copy (up to ``upto``)."""
+        committed = {v for v in self.versions() if upto is None or v <= upto}
+        if not self.partition_by:
+            return {"": self.version_path(max(committed))} if committed else {}
+        depth = "/".join(f"{c}{self.PART_SUFFIX}=*" for c in self.partition_by)
+        newest: dict[str, tuple[int, str]] = {}
+        for leaf in self._glob(f"{self.path}/v=*/{depth}"):
+            parts = leaf.rstrip("/").split("/")
+            v = int(parts[-1 - len(self.partition_by)][2:])
+            name = "/".join(parts[-len(self.partition_by):])
+            if v in committed and v >= newest.get(name, (-1, ""))[0]:
+                newest[name] = (v, leaf)
+        return {name: leaf for name, (_, leaf) in newest.items()}
+
     def read(self, version: int | None = None) -> DataFrame | None:
-        vs = self.versions()
-        if not vs:
+        """The table as of ``version`` (default: the newest), or None before any merge."""
+        leaves = self._leaves(version)
+        if not leaves:
             return None
-        return self.spark.read.parquet(self.version_path(vs[-1] if version is None else version))
+        return self.spark.read.parquet(*sorted(leaves.values()))
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Upsert ``batch`` as version ``version`` (default: the next one)."""
         vs = self.versions()
         base = [v for v in vs if version is None or v < version]
         n = version if version is not None else (vs[-1] + 1 if vs else 0)
-        fresh = latest_per_key(batch, self.keys, self.order_col)
-        if base:
-            current = self.spark.read.parquet(self.version_path(base[-1]))
-            fresh = latest_per_key(current.unionByName(fresh.select(*current.columns)),
-                                   self.keys, self.order_col)
-        writer = fresh.write.mode("overwrite")
+        # The batch is staged once, so its plan runs once however it is used below.
+        staging = f"{self.path}/_batches/v={n:012d}"
+        batch.write.mode("overwrite").parquet(staging)
+        fresh = self.spark.read.parquet(staging)
+        stored = self._leaves(base[-1]) if base else {}
+        if self.partition_by:
+            touched = [self._folder(tuple(r)) for r in
+                       fresh.select(*self.partition_by).distinct().collect()]
+            current = [stored[t] for t in touched if t in stored]
+        else:
+            current = list(stored.values())
+        merged = fresh
+        if current:
+            old = self.spark.read.parquet(*current)
+            merged = old.unionByName(fresh.select(*old.columns))
+        merged = latest_per_key(merged, self.keys, self.order_col)
+        writer = merged
+        for c in self.partition_by:
+            writer = writer.withColumn(c + self.PART_SUFFIX, F.col(c))
+        writer = writer.write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+            writer = writer.partitionBy(*[c + self.PART_SUFFIX for c in self.partition_by])
         writer.parquet(self.version_path(n))
+        path, fs = self._fs(staging)
+        fs.delete(path, True)
         return n

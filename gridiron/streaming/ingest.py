@@ -49,7 +49,8 @@ def upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
 
 
 def plays_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, keys=["play_id"], order_col="landed_at")
+    return VersionedTable(spark, path, keys=["play_id"], order_col="landed_at",
+                          partition_by=("season",))
 
 
 def start_play_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,

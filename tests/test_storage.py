@@ -72,6 +72,22 @@ def test_upsert_is_idempotent_and_keeps_unchanged_plays(spark):
     assert rows(keep) == rows(v1[~v1["play_id"].isin(redelivered)])
 
 
+def test_merge_rewrites_only_touched_seasons(spark):
+    folder = data_dir("sf0.001")
+    plays, stats = read_table(spark, folder, "plays"), read_table(spark, folder, "play_stats")
+    store = sinks.output_path(spark, "late_plays")
+    pipeline_jobs.upsert_late_plays(spark, store, plays, stats, version=0)
+    one_season = plays.filter(F.col("season") == 2021)
+    merged = pipeline_jobs.upsert_late_plays(spark, store, one_season, stats, version=1)
+    written = sorted(n for n in os.listdir(f"{store}/v={1:012d}") if not n.startswith("."))
+    assert written == ["_SUCCESS", "season_part=2021"]
+    assert not os.path.exists(f"{store}/_batches/v={1:012d}")
+    everything = pipeline_jobs.scored_deliveries(plays, stats).toPandas()
+    assert rows(merged.toPandas()) == rows(everything)
+    table = sinks.VersionedTable(spark, store, ["play_id"], "landed_at", ("season",))
+    assert rows(table.read(0).toPandas()) == rows(everything)
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     folder = data_dir("sf0.001")
     raw = pq.read_table(f"{folder}/plays.parquet")
