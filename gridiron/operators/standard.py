@@ -38,9 +38,9 @@ STANDARD_COLUMNS = [
     "ppa_connelly",
 ]
 
-# Carried beside the standard columns for the defender and audit tables.
-EXTRA_COLUMNS = ["drive_id", "landed_at", "primary_pass_defender_id", "pass_breakup",
-                 "fumble_forced_id", "tackler_id"]
+# Carried beside the standard columns for the defender, drive and audit tables.
+EXTRA_COLUMNS = ["drive_id", "drive_number", "play_number", "landed_at",
+                 "primary_pass_defender_id", "pass_breakup", "fumble_forced_id", "tackler_id"]
 
 
 def _yardline(df: DataFrame) -> Column:
@@ -179,7 +179,8 @@ SELECT play_id, game_id, season, week, offense, defense, play_type, down, distan
        fumble_recovery_name, is_pass, is_rush, complete, touchdown, safety, points_scored,
        interception, sack, sack_yards, fumble, fg_attempt, punt_attempt, next_possession,
        {nd} AS next_down, {ndist} AS next_distance, {nyl} AS next_yardline_100, ppa_connelly,
-       terminal, primary_pass_defender_id, pass_breakup, landed_at, drive_id
+       terminal, primary_pass_defender_id, pass_breakup, landed_at, drive_id, drive_number,
+       play_number
 FROM (
   SELECT *,
          CASE WHEN terminal THEN NULL
@@ -217,7 +218,7 @@ FROM (
                CASE WHEN coalesce(contains({pt}, 'field goal'), false) THEN 1 ELSE 0 END AS fg_attempt,
                CASE WHEN coalesce(contains({pt}, 'punt'), false) THEN 1 ELSE 0 END AS punt_attempt,
                ppa AS ppa_connelly, primary_pass_defender_id, pass_breakup,
-               landed_at, drive_id
+               landed_at, drive_id, drive_number, play_number
         FROM attributed_plays))))
 """
 
