@@ -40,6 +40,11 @@ class PlayData:
         self.__dict__.pop("charted", None)
         return self
 
+    def use_stored_charted(self, charted: DataFrame) -> "PlayData":
+        """Take charted plays from a stored table, so the charting join runs once."""
+        self.__dict__["charted"] = charted
+        return self
+
     @cached_property
     def plays(self) -> DataFrame:
         return ingest.ingest_plays(self.table("plays"))

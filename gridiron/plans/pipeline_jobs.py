@@ -1,11 +1,13 @@
 """End-to-end jobs: the season build, published CSV, rates and partition rebuilds.
 
 ``build_season_tables`` is the whole build for a season range as one Spark
-application: it stores the scored standard plays once (Parquet partitioned
-by season, which also cuts the lineage, so a lost executor recomputes from
-the stored plays rather than from raw stats), derives the four player
-tables from the stored plays, writes each as one CSV folder per season and
-checks what it wrote.
+application: it stores the scored standard plays with their charting
+columns once (Parquet partitioned by season, which also cuts the lineage,
+so a lost executor recomputes from the stored plays rather than from raw
+stats), derives the four player tables and both models from the stored
+plays, writes each table as one CSV folder per season and checks what it
+wrote.  Attribution and the charting join each run once per build, not once
+per table.
 """
 
 from __future__ import annotations
@@ -104,17 +106,24 @@ def store_scored_plays(data: PlayData, path: str) -> DataFrame:
     return data.spark.read.parquet(path)
 
 
+def store_charted_plays(data: PlayData, path: str) -> DataFrame:
+    """Write scored plays with their charting columns, partitioned by season; return them."""
+    sinks.write_partitioned_parquet(data.charted, path)
+    return data.spark.read.parquet(path)
+
+
 def build_season_tables(spark: SparkSession, root: str, start: int | None = None,
                         end: int | None = None, out: str | None = None) -> DataFrame:
     """The whole build for seasons ``start``..``end`` (all when None); returns the checks.
 
-    Stored under ``out``: ``standard_plays`` (Parquet by season) and one
-    CSV folder per player table, each with one sub-folder per season.
+    Stored under ``out``: ``charted_plays`` (scored standard plays with
+    their charting columns, Parquet by season) and one CSV folder per player
+    table, each with one sub-folder per season.
     """
     base = out or sinks.output_path(spark, "season_build")
     seasons = None if start is None and end is None else (start or 0, end or 9999)
     data = PlayData(spark, root, seasons=seasons)
-    data.use_stored_scored(store_scored_plays(data, f"{base}/standard_plays"))
+    data.use_stored_charted(store_charted_plays(data, f"{base}/charted_plays"))
     stored = write_tables_csv(spark, player_tables(data), base)
     return _table_checks(stored)
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from gridiron.operators.ingest import INGESTED_PLAY_COLUMNS
-from gridiron.plans import pipeline_jobs, stage_jobs
+from gridiron.plans import (defense_jobs, passing_jobs, pipeline_jobs, receiving_jobs,
+                            rushing_jobs, stage_jobs)
 from gridiron.plans.inputs import PlayData
 from gridiron.sources import sinks
 from gridiron.sources.tables import read_table
 from gridiron.streaming import ingest as streaming
-from helpers import rows
+from helpers import assert_same, rows
 
 
 def test_roster_csv_round_trip_keeps_values(spark):
@@ -124,3 +125,19 @@ def test_stat_stream_appends_each_line_once(spark, tmp_path):
     got = streaming.current_stats(spark, f"{out}/table")
     want = PlayData(spark, folder).stats
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+def test_season_build_writes_the_player_tables(spark):
+    folder = data_dir("sf0.001")
+    out = sinks.output_path(spark, "season_build")
+    checks = pipeline_jobs.build_season_tables(spark, folder, out=out).toPandas()
+    assert {"passing", "rushing", "receiving", "defense"} <= set(checks["table"])
+    jobs = {"passing": passing_jobs.passing_table, "rushing": rushing_jobs.rushing_table,
+            "receiving": receiving_jobs.receiving_table, "defense": defense_jobs.defense_table}
+    for name, job in jobs.items():
+        want = job(spark, folder)
+        stored = pipeline_jobs._read_csv(spark, f"{out}/{name}", want.schema)
+        assert_same(stored.select(*want.columns), want.toPandas())
+    # The build stores the charted plays once; every season has its own folder.
+    seasons = {n for n in os.listdir(f"{out}/charted_plays") if n.startswith("season=")}
+    assert seasons == {f"season={s}" for s in range(2019, 2025)}
