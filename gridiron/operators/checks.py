@@ -24,20 +24,28 @@ CHECK_COLUMNS = ["table", "rule", "violations"]
 
 def run_checks(df: DataFrame, table: str, rules: dict[str, Rule],
                key: list[str] | None = None) -> DataFrame:
-    """Violations of each rule (a predicate that marks a bad row), one row per rule."""
-    counts = df.agg(*[F.count_if(is_true(rule())).cast("long").alias(name)
-                      for name, rule in rules.items()])
-    report = counts.select(
-        F.lit(table).alias("table"),
-        F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("violations"))
-                            for name in rules])).alias("r")).select("table", "r.*")
+    """Violations of each rule (a predicate that marks a bad row), one row per rule.
+
+    One pass over ``df``.  With a ``key``, rows are first counted per key
+    and the rule counts ride along in the same aggregate, so the uniqueness
+    check and the rules share a single scan of the table (and of whatever
+    plan built it).
+    """
+    per_row = [F.count_if(is_true(rule())).cast("long").alias(name)
+               for name, rule in rules.items()]
+    names = list(rules)
     if key:
-        dupes = (df.groupBy(*key).count().filter(F.col("count") > 1)
-                 .agg(F.count(F.lit(1)).cast("long").alias("violations"))
-                 .select(F.lit(table).alias("table"), F.lit("key_unique").alias("rule"),
-                         "violations"))
-        report = report.unionByName(dupes)
-    return report
+        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *per_row)
+        counts = per_key.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n)
+                               for n in names],
+                             F.count_if(F.col("_rows") > 1).cast("long").alias("key_unique"))
+        names.append("key_unique")
+    else:
+        counts = df.agg(*per_row)
+    return counts.select(
+        F.lit(table).alias("table"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations"))
+                            for n in names])).alias("r")).select("table", "r.*")
 
 
 def _c(name: str) -> Column:
@@ -88,10 +96,14 @@ def check_receiving(receiving: DataFrame) -> DataFrame:
     return run_checks(receiving, "receiving", RECEIVING_RULES)
 
 
-def check_defense(coverage: DataFrame, tackling: DataFrame) -> DataFrame:
-    """Coverage and tackling rules of the defender tables, as one report."""
-    return (run_checks(coverage, "defense", COVERAGE_RULES)
-            .unionByName(run_checks(tackling, "defense", TACKLING_RULES)))
+def check_defense(defenders: DataFrame, in_coverage: Column, in_tackling: Column) -> DataFrame:
+    """Coverage rules over defenders ``in_coverage``, tackling rules over those
+    ``in_tackling``, as one report from one pass over the defender rows."""
+    gated = {name: (lambda rule=rule: in_coverage & rule())
+             for name, rule in COVERAGE_RULES.items()}
+    gated.update({name: (lambda rule=rule: in_tackling & rule())
+                  for name, rule in TACKLING_RULES.items()})
+    return run_checks(defenders, "defense", gated)
 
 
 # ---------------------------------------------------------------- SQL forms

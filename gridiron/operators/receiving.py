@@ -101,39 +101,48 @@ def receiver_usage(receivers: DataFrame, first_parts: DataFrame) -> DataFrame:
     )
 
 
-def team_target_shares(charted: DataFrame, receivers: DataFrame) -> DataFrame:
-    """Each receiver's share of the pass attempts and air yards of the teams that targeted them.
+def team_totals_of_receivers(charted: DataFrame) -> DataFrame:
+    """Per (season, player_id): pass attempts and air yards of the teams that targeted the player.
 
     Team totals are one row per (season, offense): a few hundred rows a
     season, whatever the play count, so the join back is a broadcast once
-    AQE has measured them.
+    AQE has measured them.  A player targeted for two teams in a season
+    divides by the sum of both teams' totals.
     """
     passes = charted.filter(F.col("is_pass") == 1)
     team = passes.groupBy("season", "offense").agg(
         F.count(F.lit(1)).cast("long").alias("team_pass_attempts"),
         total("air_yards").alias("team_air_yards"))
     offenses = targets(charted).select(*KEY, "offense").distinct()
-    team_of_player = (offenses.join(team, ["season", "offense"], "inner")
-                      .groupBy(*KEY)
-                      .agg(F.sum("team_pass_attempts").cast("long").alias("team_pass_attempts"),
-                           F.sum("team_air_yards").cast("long").alias("team_air_yards")))
-    df = receivers.select(*KEY, "targets", "air_yards").join(team_of_player, KEY, "left")
+    return (offenses.join(team, ["season", "offense"], "inner")
+            .groupBy(*KEY)
+            .agg(F.sum("team_pass_attempts").cast("long").alias("team_pass_attempts"),
+                 F.sum("team_air_yards").cast("long").alias("team_air_yards")))
+
+
+def with_team_shares(receivers: DataFrame, team_totals: DataFrame) -> DataFrame:
+    """Adds team totals, ``target_share`` and ``air_yards_share`` to receiver rows."""
+    df = receivers.join(team_totals, KEY, "left")
     return df.select(
-        *KEY, "targets", "team_pass_attempts",
+        "*",
         ratio("targets", "team_pass_attempts").alias("target_share"),
-        "air_yards", "team_air_yards",
         ratio("air_yards", "team_air_yards").alias("air_yards_share"))
 
 
+def team_target_shares(charted: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Each receiver's share of the pass attempts and air yards of the teams that targeted them."""
+    shares = with_team_shares(receivers.select(*KEY, "targets", "air_yards"),
+                              team_totals_of_receivers(charted))
+    return shares.select(*KEY, *SHARE_COLUMNS)
+
+
 def receiving_table(charted: DataFrame, receivers: DataFrame, stints: DataFrame,
                     first_parts: DataFrame | None) -> DataFrame:
     """The 43-column receiver-season table."""
     df = receivers
     if first_parts is not None:
         df = receiver_usage(df, first_parts)
-    shares = team_target_shares(charted, receivers).select(
-        *KEY, "target_share", "air_yards_share")
-    df = df.join(shares, KEY, "left")
+    df = with_team_shares(df, team_totals_of_receivers(charted))
     df = with_labels(df, stints, ["player_name", "team_id", "team_name", "conference",
                                   "position"])
     return conform(df, RECEIVING_TABLE_COLUMNS, RECEIVING_TYPES)

@@ -45,7 +45,7 @@ def check_defense(spark: SparkSession, root: str) -> DataFrame:
     """Receptions allowed above targets; tackle totals that disagree."""
     data = PlayData(spark, root)
     d = defense.defender_seasons(data.charted)
-    return checks.check_defense(defense.coverage_allowed(d), defense.tackling(d))
+    return checks.check_defense(d, F.col("_coverage_plays") > 0, F.col("_tackle_plays") > 0)
 
 
 

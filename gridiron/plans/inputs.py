@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.ep import STOCK_MODEL, EPModel
 from gridiron.operators import attribution, charting, ingest, rosters, standard
+from gridiron.sources.sinks import stage
 from gridiron.sources.tables import read_table
 
 
@@ -40,6 +41,18 @@ class PlayData:
         self.__dict__.pop("charted", None)
         return self
 
+    def stage_charted(self) -> "PlayData":
+        """Write the charted plays once to the shared folder and read them from there.
+
+        For jobs that read the charted plays in several branches (a table and
+        its model, a table and its team totals).  Spark reuses a shuffle only
+        between identical sub-plans, and column pruning makes each branch's
+        plan differ, so without this every branch would re-run landing,
+        attribution and the charting join.  The stored copy also cuts the
+        lineage: a lost executor recomputes from it, not from raw stats.
+        """
+        return self.use_stored_charted(stage(self.charted, "charted_plays"))
+
     def use_stored_charted(self, charted: DataFrame) -> "PlayData":
         """Take charted plays from a stored table, so the charting join runs once."""
         self.__dict__["charted"] = charted

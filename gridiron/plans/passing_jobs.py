@@ -10,8 +10,11 @@ from gridiron.plans.inputs import PlayData
 KEY = passing.KEY
 
 
-def _passers(spark: SparkSession, root: str, rules: str = "coded") -> tuple[PlayData, DataFrame]:
+def _passers(spark: SparkSession, root: str, rules: str = "coded", staged: bool = False
+             ) -> tuple[PlayData, DataFrame]:
     data = PlayData(spark, root, rules)
+    if staged:
+        data.stage_charted()
     return data, passing.passer_seasons(data.charted, rules)
 
 
@@ -72,7 +75,7 @@ def season_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def passing_table(spark: SparkSession, root: str, with_cpoe: bool = True) -> DataFrame:
     """The 48-column passer-season table with labels, participation and cpoe."""
-    data, p = _passers(spark, root)
+    data, p = _passers(spark, root, staged=with_cpoe)
     cpoe = None
     if with_cpoe:
         from gridiron.operators import models

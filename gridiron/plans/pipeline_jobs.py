@@ -83,8 +83,7 @@ def _table_checks(stored: dict[str, DataFrame]) -> DataFrame:
         checks.check_specified(stored["passing"]),
         checks.check_rushing(stored["rushing"]),
         checks.check_receiving(stored["receiving"]),
-        checks.check_defense(d.filter(F.col("targets").isNotNull()),
-                             d.filter(F.col("solo_tackles").isNotNull())),
+        checks.check_defense(d, F.col("targets").isNotNull(), F.col("solo_tackles").isNotNull()),
     ]
     return reduce(DataFrame.unionByName, reports)
 

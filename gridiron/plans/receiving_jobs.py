@@ -9,8 +9,11 @@ from gridiron.operators.players import KEY
 from gridiron.plans.inputs import PlayData
 
 
-def _receivers(spark: SparkSession, root: str) -> tuple[PlayData, DataFrame]:
+def _receivers(spark: SparkSession, root: str, staged: bool = False
+               ) -> tuple[PlayData, DataFrame]:
     data = PlayData(spark, root)
+    if staged:
+        data.stage_charted()
     return data, receiving.receiver_seasons(data.charted)
 
 
@@ -40,11 +43,11 @@ def receiver_alignment_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def team_target_shares(spark: SparkSession, root: str) -> DataFrame:
     """Share of the team's pass attempts and air yards."""
-    data, r = _receivers(spark, root)
+    data, r = _receivers(spark, root, staged=True)
     return receiving.team_target_shares(data.charted, r)
 
 
 def receiving_table(spark: SparkSession, root: str) -> DataFrame:
     """The 43-column receiver-season table."""
-    data, r = _receivers(spark, root)
+    data, r = _receivers(spark, root, staged=True)
     return receiving.receiving_table(data.charted, r, data.stints, data.first_parts)

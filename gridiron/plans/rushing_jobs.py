@@ -34,7 +34,11 @@ def rusher_scheme_box(spark: SparkSession, root: str) -> DataFrame:
 
 def rushing_table(spark: SparkSession, root: str, with_model: bool = True) -> DataFrame:
     """The 31-column rusher-season table, with yards over expected."""
-    data, r = _rushers(spark, root)
+    data = PlayData(spark, root)
+    if with_model:
+        # The rusher aggregate and the model both read the plays.
+        data.stage_charted()
+    r = rushing.rusher_seasons(data.charted)
     over = None
     if with_model:
         from gridiron.operators import models
