@@ -52,23 +52,31 @@ def interception_audit(attributed: DataFrame) -> DataFrame:
 
 
 def state_audit(standard: DataFrame, flags: tuple[str, ...] = STATE_FLAGS) -> DataFrame:
-    """Standard plays whose ``flag`` column is set, one block per flag, with next state."""
-    parts = [standard.filter(F.col(f).isNotNull()).withColumn("flag", F.lit(f))
-             .select(*STATE_COLUMNS) for f in flags]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Standard plays whose ``flag`` column is set, one row per play and set flag, with next state.
 
-
-def audit_head_tail(attributed: DataFrame, rosters: DataFrame, n: int = 10) -> DataFrame:
-    """First and last ``n`` turnover-audit plays and the first ``n`` roster rows.
-
-    Each part is a top-``n`` (``orderBy().limit()`` plans as a per-partition
-    top-k plus one merge), so no full sort of the plays happens.
+    One pass: each play is kept if any flag is set and then repeated once
+    per set flag, so a play with two flags appears in both blocks.
     """
-    audit = fumble_audit(attributed, "either").select("game_id", "play_id", "play_type",
-                                                      "play_text")
+    any_set = F.lit(False)
+    for f in flags:
+        any_set = any_set | F.col(f).isNotNull()
+    set_flags = F.filter(F.array(*[F.when(F.col(f).isNotNull(), F.lit(f)) for f in flags]),
+                         lambda x: x.isNotNull())
+    return (standard.filter(any_set)
+            .withColumn("flag", F.explode(set_flags))
+            .select(*STATE_COLUMNS))
+
+
+def audit_head_tail(audit: DataFrame, rosters: DataFrame, n: int = 10) -> DataFrame:
+    """First and last ``n`` rows of an audit listing and the first ``n`` roster rows.
+
+    ``audit`` is a play audit (for the turnover listing: ``fumble_audit``
+    rows).  It is read twice, once per end, so callers pass a stored
+    listing rather than a plan that re-derives it.  Each part is a top-``n``
+    (``orderBy().limit()`` plans as a per-partition top-k plus one merge),
+    so no full sort of the plays happens.
+    """
+    audit = audit.select("game_id", "play_id", "play_type", "play_text")
     order = [F.col("game_id").asc(), F.col("play_id").asc()]
     head = audit.orderBy(*order).limit(n).withColumn("part", F.lit("head"))
     tail = (audit.orderBy(*[F.col("game_id").desc(), F.col("play_id").desc()]).limit(n)
@@ -163,19 +171,18 @@ def game_stat_log(stats: DataFrame, game_id: int | None = None) -> DataFrame:
 def weekly_ingest_counts(plays: DataFrame, stats: DataFrame) -> DataFrame:
     """Games, plays and stat rows per (season, week) of the ingested plays.
 
-    Stat rows are counted per game before the join, so the join carries one
-    row per game rather than one per stat.
+    Plays are counted per (season, week, game) and stat rows per game before
+    the join, so each side is read once and the join carries one row per
+    game rather than one per play or stat.
     """
-    per_week = plays.groupBy("season", "week").agg(
-        F.count_distinct("game_id").cast("long").alias("games"),
-        F.count(F.lit(1)).cast("long").alias("plays"))
+    week_games = plays.groupBy("season", "week", "game_id").agg(
+        F.count(F.lit(1)).alias("plays"))
     stat_games = stats.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"))
-    week_games = plays.select("season", "week", "game_id").distinct()
-    stat_rows = (week_games.join(stat_games, "game_id", "left")
-                 .groupBy("season", "week")
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("stat_rows")))
-    return per_week.join(stat_rows, ["season", "week"], "left").select(
-        "season", "week", "games", "plays", "stat_rows")
+    return (week_games.join(stat_games, "game_id", "left")
+            .groupBy("season", "week")
+            .agg(F.count(F.lit(1)).cast("long").alias("games"),
+                 F.sum("plays").cast("long").alias("plays"),
+                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("stat_rows")))
 
 
 # ---------------------------------------------------------------- SQL forms

@@ -28,7 +28,9 @@ def state_audit(spark: SparkSession, root: str,
 def audit_head_tail(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """First and last turnover-audit plays and the first roster rows."""
     data = PlayData(spark, root)
-    return audits.audit_head_tail(data.attributed, data.rosters, n)
+    # Both ends read the listing, so it is stored once rather than derived twice.
+    listing = sinks.stage(audits.fumble_audit(data.attributed, "either"), "turnover_audit")
+    return audits.audit_head_tail(listing, data.rosters, n)
 
 
 def orphan_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
