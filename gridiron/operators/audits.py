@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridiron.functions.columns import contains_any
 from gridiron.operators.attribution import ATTRIBUTED_STEPS, ROLES
 from gridiron.operators.ingest import INGESTED_PLAYS_STEPS, INGESTED_STATS_STEPS
+from gridiron.operators.ranking import rank_within
 from gridiron.operators.rosters import ROSTER_STEPS
 from gridiron.operators.sqlchain import chain, sql_with
 from gridiron.operators.standard import STANDARD_COLUMNS, STANDARD_STEPS
@@ -163,9 +164,11 @@ def sample_plays(standard: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
 def game_stat_log(stats: DataFrame, game_id: int | None = None) -> DataFrame:
     """A game's stat rows ranked by play_id (as text) then stat_seq; every game if None."""
     rows = stats if game_id is None else stats.filter(F.col("game_id") == F.lit(game_id))
-    order = Window.partitionBy("game_id").orderBy(F.col("play_id").asc(), F.col("stat_seq").asc())
-    return rows.select("game_id", "stat_seq", F.row_number().over(order).cast("int").alias("rank"),
-                       "play_id", "athlete_id", "athlete_name", "stat_type", "stat")
+    ranked = rank_within(rows.select("game_id", "stat_seq", "play_id", "athlete_id",
+                                     "athlete_name", "stat_type", "stat"),
+                         ["game_id"], [F.col("play_id").asc(), F.col("stat_seq").asc()])
+    return ranked.select("game_id", "stat_seq", "rank", "play_id", "athlete_id", "athlete_name",
+                         "stat_type", "stat")
 
 
 def weekly_ingest_counts(plays: DataFrame, stats: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,11 +57,20 @@ RUSH_FEATURES = ["down", "distance", "yardline_100", "defenders_in_box", "rpo",
 
 
 def drive_points(standard: DataFrame) -> DataFrame:
-    """Adds ``drive_points``: the points scored on the play's drive, a label for EP fits."""
-    w = Window.partitionBy("game_id", "drive_id")
-    return standard.withColumn("drive_points",
-                               F.sum(F.coalesce(F.col("points_scored"), F.lit(0))).over(w)
-                               .cast("double"))
+    """Adds ``drive_points``: the points scored on the play's drive, a label for EP fits.
+
+    Drive totals are a grouped aggregate (combined before the shuffle) joined
+    back on the drive, rather than a window: a window would sort a whole
+    drive in one task, while adaptive execution can split a join partition
+    that one drive makes too large.  Plays of a game without a drive id
+    count as one drive, as they would in a window.
+    """
+    totals = (standard.groupBy(F.col("game_id").alias("_g"), F.col("drive_id").alias("_d"))
+              .agg(F.sum(F.coalesce(F.col("points_scored"), F.lit(0))).cast("double")
+                   .alias("drive_points")))
+    same_drive = (F.col("game_id").eqNullSafe(F.col("_g"))
+                  & F.col("drive_id").eqNullSafe(F.col("_d")))
+    return standard.join(totals, same_drive, "left").drop("_g", "_d")
 
 
 def fit_expected_points(standard: DataFrame, label: str, pooled: bool = False) -> DataFrame:

@@ -289,13 +289,12 @@ WHERE l.pos = 1
 
 def efficient_passers(passers: DataFrame, stints: DataFrame) -> DataFrame:
     """Passers ranked within each season by EPA per dropback (ties: player id)."""
-    from pyspark.sql import Window
+    from gridiron.operators.ranking import rank_within
     ranked = passers.filter(F.col("epa_per_dropback").isNotNull())
-    order = Window.partitionBy("season").orderBy(F.col("epa_per_dropback").desc(),
-                                                 F.col("player_id").asc())
-    ranked = with_labels(ranked, stints, ["player_name", "team_name"])
-    return ranked.select(*KEY, "player_name", "team_name", "dropbacks", "epa_per_dropback",
-                         F.row_number().over(order).cast("int").alias("rank"))
+    ranked = with_labels(ranked, stints, ["player_name", "team_name"]).select(
+        *KEY, "player_name", "team_name", "dropbacks", "epa_per_dropback")
+    return rank_within(ranked, ["season"], [F.col("epa_per_dropback").desc(),
+                                            F.col("player_id").asc()])
 
 
 def season_leaders(passers: DataFrame, stints: DataFrame,

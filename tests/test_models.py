@@ -64,6 +64,15 @@ def test_expected_points_fit_is_least_squares(data):
         assert np.allclose([fit["b0"], fit["b1"], fit["b2"], fit["b3"]], want, atol=1e-7)
 
 
+def test_drive_points_total_each_drive(data):
+    got = models.drive_points(data.standard).select(
+        "play_id", "game_id", "drive_id", "points_scored", "drive_points").toPandas()
+    want = (got.fillna({"points_scored": 0})
+            .groupby(["game_id", "drive_id"], dropna=False)["points_scored"].transform("sum"))
+    assert len(got) == data.standard.count()
+    assert (got["drive_points"].to_numpy() == want.to_numpy()).all()
+
+
 def test_pooled_fit_has_one_row(data):
     standard = models.drive_points(data.standard)
     got = models.fit_expected_points(standard, "drive_points", pooled=True).collect()
