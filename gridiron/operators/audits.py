@@ -109,9 +109,14 @@ def orphan_stats(stats: DataFrame, plays: DataFrame) -> DataFrame:
 
 
 def plays_without_stats(plays: DataFrame, stats: DataFrame) -> DataFrame:
-    """Ingested run or pass plays that have no stat row at all."""
+    """Ingested run or pass plays that have no stat row at all.
+
+    The stat side is reduced to its distinct play keys first (combined
+    before the shuffle), so a play with a huge number of stat rows reaches
+    the anti-join as one row.
+    """
     typed = plays.filter(contains_any(F.col("play_type"), RUN_PASS_WORDS))
-    keys = stats.select("game_id", "play_id")
+    keys = stats.select("game_id", "play_id").distinct()
     return (typed.join(keys, ["game_id", "play_id"], "left_anti")
             .select("play_id", "game_id", "season", "week", "play_type"))
 
