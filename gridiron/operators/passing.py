@@ -288,13 +288,18 @@ WHERE l.pos = 1
 
 
 def efficient_passers(passers: DataFrame, stints: DataFrame) -> DataFrame:
-    """Passers ranked within each season by EPA per dropback (ties: player id)."""
-    from gridiron.operators.ranking import rank_within
+    """Passers ranked within each season by EPA per dropback (ties: player id).
+
+    The rank is a window over one season of the passer-season table, so a
+    window group is a season's passers: bounded by rosters, not by plays.
+    """
+    from pyspark.sql import Window
     ranked = passers.filter(F.col("epa_per_dropback").isNotNull())
-    ranked = with_labels(ranked, stints, ["player_name", "team_name"]).select(
-        *KEY, "player_name", "team_name", "dropbacks", "epa_per_dropback")
-    return rank_within(ranked, ["season"], [F.col("epa_per_dropback").desc(),
-                                            F.col("player_id").asc()])
+    order = Window.partitionBy("season").orderBy(F.col("epa_per_dropback").desc(),
+                                                 F.col("player_id").asc())
+    ranked = with_labels(ranked, stints, ["player_name", "team_name"])
+    return ranked.select(*KEY, "player_name", "team_name", "dropbacks", "epa_per_dropback",
+                         F.row_number().over(order).cast("int").alias("rank"))
 
 
 def season_leaders(passers: DataFrame, stints: DataFrame,

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from gridiron.functions.ep import STOCK_MODEL, EPModel
 from gridiron.operators import attribution, charting, ingest, rosters, standard
 from gridiron.sources.sinks import stage
-from gridiron.sources.tables import read_table
+from gridiron.sources.tables import read_table, stored_bytes, table_path
+
+# Session setting: landed plays, stat lines and charting (bytes) from which
+# jobs store an input they read in several branches instead of re-deriving
+# it per branch.  Below it a write and a re-read cost more than they save.
+STORE_MIN_BYTES_CONF = "gridiron.store.minBytes"
+STORE_MIN_BYTES = 512 * 1024 * 1024
 
 
 class PlayData:
@@ -41,17 +47,28 @@ class PlayData:
         self.__dict__.pop("charted", None)
         return self
 
-    def stage_charted(self) -> "PlayData":
-        """Write the charted plays once to the shared folder and read them from there.
-
-        For jobs that read the charted plays in several branches (a table and
-        its model, a table and its team totals).  Spark reuses a shuffle only
-        between identical sub-plans, and column pruning makes each branch's
-        plan differ, so without this every branch would re-run landing,
-        attribution and the charting join.  The stored copy also cuts the
-        lineage: a lost executor recomputes from it, not from raw stats.
+    def worth_storing(self) -> bool:
+        """Whether the landed plays, stat lines and charting reach the store threshold."""
+        limit = self.spark.conf.get(STORE_MIN_BYTES_CONF, None)
+        limit = STORE_MIN_BYTES if limit is None else int(limit)
+        paths = [table_path(self.root, t) for t in ("plays", "play_stats", "charting")]
+        return stored_bytes(self.spark, paths) >= limit
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once to the shared folder and read back, when worth storing.
+
+        For a frame a job reads in several branches.  Spark reuses a shuffle
+        only between identical sub-plans, and column pruning makes each
+        branch's plan differ, so without this every branch re-runs landing
+        and attribution.  The stored copy also cuts the lineage: a lost
+        executor recomputes from it, not from raw stats.  On small inputs
+        (below ``gridiron.store.minBytes``) the branches simply recompute.
         """
-        return self.use_stored_charted(stage(self.charted, "charted_plays"))
+        return stage(df, name) if self.worth_storing() else df
+
+    def stage_charted(self) -> "PlayData":
+        """Read the charted plays from one stored copy (see ``store``)."""
+        return self.use_stored_charted(self.store(self.charted, "charted_plays"))
 
     def use_stored_charted(self, charted: DataFrame) -> "PlayData":
         """Take charted plays from a stored table, so the charting join runs once."""

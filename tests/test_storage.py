@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from gridiron.operators.ingest import INGESTED_PLAY_COLUMNS
-from gridiron.plans import (defense_jobs, passing_jobs, pipeline_jobs, receiving_jobs,
+from gridiron.plans import (audit_jobs, defense_jobs, passing_jobs, pipeline_jobs, receiving_jobs,
                             rushing_jobs, stage_jobs)
-from gridiron.plans.inputs import PlayData
+from gridiron.plans.inputs import STORE_MIN_BYTES_CONF, PlayData
 from gridiron.sources import sinks
 from gridiron.sources.tables import read_table
 from gridiron.streaming import ingest as streaming
@@ -141,3 +141,25 @@ def test_season_build_writes_the_player_tables(spark):
     # The build stores the charted plays once; every season has its own folder.
     seasons = {n for n in os.listdir(f"{out}/charted_plays") if n.startswith("season=")}
     assert seasons == {f"season={s}" for s in range(2019, 2025)}
+
+
+def test_stored_branches_match_recomputed(spark):
+    folder = data_dir("sf0.001")
+    jobs = {"receiving_table": receiving_jobs.receiving_table,
+            "team_target_shares": receiving_jobs.team_target_shares,
+            "passing_table": passing_jobs.passing_table,
+            "rushing_table": rushing_jobs.rushing_table,
+            "audit_head_tail": audit_jobs.audit_head_tail}
+    for name, job in jobs.items():
+        spark.conf.set(STORE_MIN_BYTES_CONF, str(1 << 62))
+        want = job(spark, folder)
+        spark.conf.set(STORE_MIN_BYTES_CONF, "0")
+        try:
+            got = job(spark, folder)
+        finally:
+            spark.conf.unset(STORE_MIN_BYTES_CONF)
+        if name == "receiving_table":
+            plan = got._jdf.queryExecution().executedPlan().toString()
+            assert "plays.parquet" not in plan and "plays.parquet" in \
+                want._jdf.queryExecution().executedPlan().toString()
+        assert_same(got, want.toPandas())
