@@ -27,18 +27,42 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/gridiron/{name}/{uuid.uuid4().hex}"
 
 
+# Folders written by ``stage`` in this process, for ``remove_staged``.
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared folder and read it back.
 
     Cuts the lineage: an iterative consumer (a model fit) re-reads compact
     Parquet on every pass instead of recomputing the plan, and a lost
-    executor recomputes from the written table.
+    executor recomputes from the written table.  The folder is recorded so
+    that ``remove_staged`` can delete it once the results are consumed.
     """
     path = output_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
+    _STAGED.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def remove_staged(spark: SparkSession) -> list[str]:
+    """Delete every folder ``stage`` wrote in this process; return their paths.
+
+    Call it after the results that read them have been written or
+    collected: a DataFrame returned by a job may still read staged folders
+    lazily.  Only folders this process created are touched.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = []
+    while _STAGED:
+        path = _STAGED.pop()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+        removed.append(path)
+    return removed
+
+
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by=("season",)) -> None:
     """Write ``df`` as Parquet partitioned by season.
 

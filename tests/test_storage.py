@@ -163,3 +163,15 @@ def test_stored_branches_match_recomputed(spark):
             assert "plays.parquet" not in plan and "plays.parquet" in \
                 want._jdf.queryExecution().executedPlan().toString()
         assert_same(got, want.toPandas())
+
+
+def test_remove_staged_deletes_only_staged_folders(spark):
+    folder = data_dir("sf0.001")
+    keep = sinks.output_path(spark, "kept")
+    spark.range(3).write.parquet(keep)
+    staged = sinks.stage(spark.range(5), "scratch_copy")
+    assert staged.count() == 5
+    removed = sinks.remove_staged(spark)
+    assert removed and all(not os.path.exists(p.replace("file:", "")) for p in removed)
+    assert os.path.exists(keep) and os.path.exists(f"{folder}/plays.parquet")
+    assert sinks.remove_staged(spark) == []
