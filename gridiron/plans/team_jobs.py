@@ -1,10 +1,10 @@
-"""Team and drive jobs: each takes a session and a folder of landed tables."""
+"""Team, drive and game-log jobs: each takes a session and a folder of landed tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridiron.operators import teams
+from gridiron.operators import gamelogs, teams
 from gridiron.plans.inputs import PlayData
 
 
@@ -16,3 +16,8 @@ def team_seasons(spark: SparkSession, root: str) -> DataFrame:
 def drive_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One row per drive with its team, start, length, result, points and EPA."""
     return teams.drive_outcomes(PlayData(spark, root).scored)
+
+
+def player_game_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per player and game: passing, rushing and receiving lines and EPA."""
+    return gamelogs.player_game_log(PlayData(spark, root).scored)
