@@ -43,12 +43,40 @@ DRIVE_COLUMNS = [
 ]
 
 
+# team_seasons column -> the same measure seen from the defense.
+DEFENSE_NAMES = {
+    "plays": "plays_faced", "pass_attempts": "pass_attempts_faced",
+    "completions": "completions_allowed", "pass_yards": "pass_yards_allowed",
+    "air_yards": "air_yards_allowed", "rush_attempts": "rush_attempts_faced",
+    "rush_yards": "rush_yards_allowed", "epa_total": "epa_allowed_total",
+    "epa_per_play": "epa_allowed_per_play", "epa_per_pass": "epa_allowed_per_pass",
+    "epa_per_rush": "epa_allowed_per_rush", "success_rate": "success_rate_allowed",
+    "completion_pct": "completion_pct_allowed", "yards_per_pass": "yards_per_pass_allowed",
+    "yards_per_rush": "yards_per_rush_allowed",
+}
+DEFENSE_TEAM_SEASON_COLUMNS = [DEFENSE_NAMES.get(c, c) for c in TEAM_SEASON_COLUMNS]
+
+
 def team_seasons(charted: DataFrame) -> DataFrame:
     """One row per (season, offense team) with passing, rushing and EPA totals and rates."""
+    return _team_totals(charted, "offense")
+
+
+def defense_team_seasons(charted: DataFrame) -> DataFrame:
+    """One row per (season, defense team): what the defense faced and allowed.
+
+    The same measures as ``team_seasons`` grouped by the defending team;
+    sacks and interceptions are the defense's own.
+    """
+    totals = _team_totals(charted, "defense")
+    return totals.select(*[F.col(c).alias(DEFENSE_NAMES.get(c, c)) for c in TEAM_SEASON_COLUMNS])
+
+
+def _team_totals(charted: DataFrame, side: str) -> DataFrame:
     c = F.col
     is_pass, is_rush = c("is_pass") == 1, c("is_rush") == 1
     scrimmage = is_pass | is_rush
-    agg = (charted.withColumnRenamed("offense", "team")
+    agg = (charted.withColumnRenamed(side, "team")
            .groupBy(*TEAM_KEY)
            .agg(F.count_distinct("game_id").cast("long").alias("games"),
                 F.count(F.lit(1)).cast("long").alias("plays"),
@@ -103,15 +131,22 @@ def drive_outcomes(scored: DataFrame) -> DataFrame:
             .select(*DRIVE_COLUMNS))
 
 
-TEAM_SEASONS_SQL = sql_with(CHARTED_STEPS, """
-SELECT season, team, games, plays, pass_attempts, completions, pass_yards, air_yards, sacks,
-       interceptions, rush_attempts, rush_yards, touchdowns, epa_total, epa_per_play,
-       epa_per_pass, epa_per_rush, success_rate,
-       CASE WHEN pass_attempts > 0 THEN completions / pass_attempts END AS completion_pct,
-       CASE WHEN pass_attempts > 0 THEN pass_yards / pass_attempts END AS yards_per_pass,
-       CASE WHEN rush_attempts > 0 THEN rush_yards / rush_attempts END AS yards_per_rush
+def _team_seasons_sql(side: str, names: dict[str, str]) -> str:
+    return sql_with(CHARTED_STEPS, _TEAM_SEASONS_TEMPLATE.format(
+        side=side, **{c: names.get(c, c) for c in TEAM_SEASON_COLUMNS}))
+
+
+_TEAM_SEASONS_TEMPLATE = """
+SELECT season, team, games, plays AS {plays}, pass_attempts AS {pass_attempts},
+       completions AS {completions}, pass_yards AS {pass_yards}, air_yards AS {air_yards}, sacks,
+       interceptions, rush_attempts AS {rush_attempts}, rush_yards AS {rush_yards}, touchdowns,
+       epa_total AS {epa_total}, epa_per_play AS {epa_per_play}, epa_per_pass AS {epa_per_pass},
+       epa_per_rush AS {epa_per_rush}, success_rate AS {success_rate},
+       CASE WHEN pass_attempts > 0 THEN completions / pass_attempts END AS {completion_pct},
+       CASE WHEN pass_attempts > 0 THEN pass_yards / pass_attempts END AS {yards_per_pass},
+       CASE WHEN rush_attempts > 0 THEN rush_yards / rush_attempts END AS {yards_per_rush}
 FROM (
-  SELECT season, offense AS team,
+  SELECT season, {side} AS team,
          count(DISTINCT game_id) AS games,
          count(*) AS plays,
          count(*) FILTER (WHERE is_pass = 1) AS pass_attempts,
@@ -130,8 +165,11 @@ FROM (
          avg(CASE WHEN epa > 0 THEN 1 ELSE 0 END) FILTER (WHERE is_pass = 1 OR is_rush = 1)
            AS success_rate
   FROM charted_plays
-  GROUP BY season, offense)
-""")
+  GROUP BY season, {side})
+"""
+
+TEAM_SEASONS_SQL = _team_seasons_sql("offense", {})
+DEFENSE_TEAM_SEASONS_SQL = _team_seasons_sql("defense", DEFENSE_NAMES)
 
 DRIVE_OUTCOMES_SQL = sql_with(SCORED_STEPS, """
 SELECT f.season, f.game_id, f.drive_id, a.drive_number, f.offense, f.defense, a.plays,

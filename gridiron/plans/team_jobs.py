@@ -13,6 +13,11 @@ def team_seasons(spark: SparkSession, root: str) -> DataFrame:
     return teams.team_seasons(PlayData(spark, root).charted)
 
 
+def defense_team_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per defense and season: plays faced, yards and EPA allowed, sacks and interceptions."""
+    return teams.defense_team_seasons(PlayData(spark, root).charted)
+
+
 def drive_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One row per drive with its team, start, length, result, points and EPA."""
     return teams.drive_outcomes(PlayData(spark, root).scored)
