@@ -91,7 +91,8 @@ def _table_checks(stored: dict[str, DataFrame]) -> DataFrame:
 def write_player_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the four player tables as per-season CSV; return rows and columns read back."""
     path = out or sinks.output_path(spark, "player_csv")
-    stored = write_tables_csv(spark, player_tables(PlayData(spark, root)), path)
+    # Four tables and two models read the charted plays: one stored copy serves them all.
+    stored = write_tables_csv(spark, player_tables(PlayData(spark, root).stage_charted()), path)
     counts = [df.groupBy("season").agg(F.count(F.lit(1)).cast("long").alias("rows"))
               .select(F.lit(name).alias("table"), "season", "rows",
                       F.lit(len(df.columns)).alias("columns"))
