@@ -63,7 +63,8 @@ def pivot_play_roles(stats: DataFrame) -> DataFrame:
     pivot = stats.groupBy("game_id", "play_id").agg(*aggs)
     out = [F.col("game_id"), F.col("play_id")]
     for role in ROLES:
-        out += [F.col(f"{role}.id").alias(f"{role}_id"), F.col(f"{role}.name").alias(f"{role}_name")]
+        out += [F.col(f"{role}.id").alias(f"{role}_id"),
+                F.col(f"{role}.name").alias(f"{role}_name")]
     out += [F.col(c) for c in ["completion", "sack", "sack_yards", "pass_breakup", "interception",
                                "fumble", "touchdown"]]
     return pivot.select(out)

@@ -18,7 +18,8 @@ from gridiron.functions.columns import count_where, flag, is_true, mean_where, r
 from gridiron.operators.charting import CHARTED_STEPS, CORRECTED_CHARTED_STEPS
 from gridiron.operators.rosters import PARTICIPATION_STEPS, STINT_STEPS
 from gridiron.operators.sqlchain import chain, sql_with
-from gridiron.operators.players import KEY, LABEL_TYPES, conform, div_sql, with_labels, with_participation
+from gridiron.operators.players import (KEY, LABEL_TYPES, conform, div_sql, with_labels,
+                                        with_participation)
 from gridiron.operators.standard import STANDARD_STEPS
 
 VOLUME_COLUMNS = ["pass_attempts", "completions", "pass_yards", "pass_td", "interceptions",
@@ -137,7 +138,8 @@ def passer_totals_all_plays(standard: DataFrame, stints: DataFrame) -> DataFrame
 
 PASSING_TYPES = {**LABEL_TYPES, **{c: "long" for c in [
     "games", "starts", "dropbacks", "pass_attempts", "sacks_taken", "pressures_faced",
-    "completions", "pass_yards", "pass_td", "interceptions", "sacks_yards_lost", "air_yards", "yac"]}}
+    "completions", "pass_yards", "pass_td", "interceptions", "sacks_yards_lost", "air_yards",
+    "yac"]}}
 
 
 def passing_table(passers: DataFrame, stints: DataFrame, first_parts: DataFrame | None,

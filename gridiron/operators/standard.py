@@ -67,7 +67,8 @@ def standardize_plays(attributed: DataFrame, rules: str = "coded") -> DataFrame:
         as_int_flag(low.contains("field goal")).alias("fg_attempt"),
         as_int_flag(low.contains("punt")).alias("punt_attempt"),
     )
-    df = df.withColumn("is_rush", as_int_flag(contains_any(pt, RUSH_WORDS) & (F.col("is_pass") == 0)))
+    df = df.withColumn("is_rush",
+                       as_int_flag(contains_any(pt, RUSH_WORDS) & (F.col("is_pass") == 0)))
     if corrected:
         df = df.withColumn("sack_yards", -F.abs(F.col("sack_yards")))
 
@@ -82,7 +83,8 @@ def standardize_plays(attributed: DataFrame, rules: str = "coded") -> DataFrame:
                 | (F.col("fg_attempt") == 1) | (F.col("punt_attempt") == 1))
     recovered_by_defense = non_empty("fumble_recovery_name")
     if corrected:
-        recovered_by_defense = recovered_by_defense & ~is_true(low.contains("fumble recovery (own)"))
+        own_recovery = is_true(low.contains("fumble recovery (own)"))
+        recovered_by_defense = recovered_by_defense & ~own_recovery
     failed_fourth = is_true((down == 4) & ((F.col("is_pass") == 1) | (F.col("is_rush") == 1))
                             & (gain < dist))
     flips = is_true(F.col("interception") == 1) | recovered_by_defense | failed_fourth
@@ -106,7 +108,8 @@ def standardize_plays(attributed: DataFrame, rules: str = "coded") -> DataFrame:
         next_yardline = F.when(turnover, mirrored).otherwise(next_yardline)
         next_distance = F.when(turnover, F.least(F.lit(10), mirrored)).otherwise(next_distance)
         df = df.withColumn("next_down", F.when(turnover, 1).otherwise(F.col("next_down")))
-    df = df.withColumn("next_distance", next_distance).withColumn("next_yardline_100", next_yardline)
+    df = (df.withColumn("next_distance", next_distance)
+          .withColumn("next_yardline_100", next_yardline))
     df = df.withColumn("_terminal", terminal)
     keep = STANDARD_COLUMNS + [c for c in EXTRA_COLUMNS if c in df.columns] + ["_terminal"]
     return df.select(*keep)
@@ -159,7 +162,8 @@ def _standard_sql(corrected: bool) -> str:
     is_pass = " OR ".join(f"contains({pt}, '{w}')" for w in PASS_WORDS)
     is_rush = " OR ".join(f"contains({pt}, '{w}')" for w in RUSH_WORDS)
     own = f" AND NOT coalesce(contains({pt}, 'fumble recovery (own)'), false)" if corrected else ""
-    fg_points = f"WHEN coalesce(contains({pt}, 'field goal good'), false) THEN 3 " if corrected else ""
+    fg_points = (f"WHEN coalesce(contains({pt}, 'field goal good'), false) THEN 3 "
+                 if corrected else "")
     sack_yards = "-abs(sack_yards)" if corrected else "sack_yards"
     if corrected:
         nd = """CASE WHEN terminal THEN NULL WHEN next_possession = -1 THEN 1 ELSE next_down0 END"""

@@ -155,7 +155,8 @@ def test_checks_count_planted_violations(spark):
        "pressures_faced int, sacks_taken int, pass_yards int")
     report = {r["rule"]: r["violations"] for r in checks.check_passing(df).collect()}
     assert report == {"completions_gt_attempts": 1, "pressures_lt_sacks": 1}
-    keyed = checks.run_checks(df, "passing", {"pass_yards_min": lambda: F.col("pass_yards") < -1000},
+    keyed = checks.run_checks(df, "passing",
+                              {"pass_yards_min": lambda: F.col("pass_yards") < -1000},
                               ["season", "player_id"])
     assert {r["rule"]: r["violations"] for r in keyed.collect()} == {"pass_yards_min": 1,
                                                                      "key_unique": 1}
