@@ -79,15 +79,30 @@ class PlayData:
     def plays(self) -> DataFrame:
         return ingest.ingest_plays(self.table("plays"))
 
+    def stat_lines(self) -> DataFrame:
+        """Raw stat rows; with a season range, only those of the range's games.
+
+        Stat rows carry no season, so a range build would otherwise pivot
+        every season's stats.  The semi-join key is the distinct game ids of
+        the range (bounded by the schedule, a few thousand per season), which
+        adaptive execution broadcasts once measured.  A stat row only ever
+        meets a play of its own game, so this changes no result.
+        """
+        stats = self.table("play_stats")
+        if self.seasons is None:
+            return stats
+        games = self.table("plays").select(F.col("gameId").alias("game_id")).distinct()
+        return stats.join(games, "game_id", "left_semi")
+
     @cached_property
     def stats(self) -> DataFrame:
-        return ingest.ingest_play_stats(self.table("play_stats"))
+        return ingest.ingest_play_stats(self.stat_lines())
 
     @cached_property
     def attributed(self) -> DataFrame:
         # The pivot is idempotent, so it reads raw stat rows and skips the
         # separate de-duplication shuffle.
-        return attribution.attribute_plays(self.plays, self.table("play_stats"))
+        return attribution.attribute_plays(self.plays, self.stat_lines())
 
     @cached_property
     def standard(self) -> DataFrame:

@@ -51,6 +51,10 @@ def test_rebuild_season_leaves_other_seasons(spark):
     twice = pipeline_jobs.rebuild_season_partition(spark, folder, 2024, table).toPandas()
     assert rows(once) == rows(twice)
     assert once["play_id"].is_unique
+    # Rebuilding one season from its own games' stats gives that season's full-build rows.
+    full = PlayData(spark, folder).scored.filter(F.col("season") == 2024)
+    alone = PlayData(spark, folder, seasons=(2024, 2024)).scored
+    assert_same(alone, full.toPandas())
 
 
 def test_upsert_is_idempotent_and_keeps_unchanged_plays(spark):
