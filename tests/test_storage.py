@@ -179,3 +179,19 @@ def test_remove_staged_deletes_only_staged_folders(spark):
     assert removed and all(not os.path.exists(p.replace("file:", "")) for p in removed)
     assert os.path.exists(keep) and os.path.exists(f"{folder}/plays.parquet")
     assert sinks.remove_staged(spark) == []
+
+
+def test_interrupted_merge_is_ignored_and_redone(spark):
+    folder = data_dir("sf0.001")
+    plays, stats = read_table(spark, folder, "plays"), read_table(spark, folder, "play_stats")
+    store = sinks.output_path(spark, "late_plays")
+    table = sinks.VersionedTable(spark, store, ["play_id"], "landed_at", ("season",))
+    v0 = pipeline_jobs.upsert_late_plays(spark, store, plays, stats, version=0).toPandas()
+    # A merge that died part way: season rows written, no commit marker.
+    spark.range(3).write.parquet(f"{store}/v={1:012d}/season_part=2020")
+    assert table.versions() == [0]
+    assert rows(table.read().toPandas()) == rows(v0)
+    again = pipeline_jobs.upsert_late_plays(spark, store, plays.filter(F.col("season") == 2020),
+                                            stats, version=1).toPandas()
+    assert table.versions() == [0, 1]
+    assert rows(again) == rows(v0)
