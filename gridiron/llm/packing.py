@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridiron.llm.tables import texts
-from gridiron.llm.tokenization import Encoder
+from gridiron.llm.tokenization import encoder
 from gridiron.llm.words import slices
 from gridiron.operators.ranking import rank_within
 from gridiron.sources.sinks import stage
@@ -45,10 +45,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUE
     bytes. Null text is empty: a piece holding only the end id. Repeated rows are repeated.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        known = encoder(tokenizer)
         for batch in batches:
             for part in slices(batch):
-                flat, first = encoder.encode(part.column("text"))
+                flat, first = known.encode(part.column("text"))
                 flat = np.insert(flat, first[1:], end_id).astype("<u4")
                 first = first + np.arange(len(first))
                 counts = -(-np.diff(first) // size)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.llm.tables import file_system, new_folder, texts
-from gridiron.llm.tokenization import Encoder
+from gridiron.llm.tokenization import encoder
 from gridiron.llm.words import slices
 from gridiron.sources.sinks import stage
 
@@ -43,14 +43,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame
     folder = new_folder(spark, "token_files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name = Encoder(tokenizer), f"{folder}/{uuid.uuid4().hex}"
-        width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else 4
+        known, name = encoder(tokenizer), f"{folder}/{uuid.uuid4().hex}"
+        width = 2 if max(known.tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else 4
         files, path = file_system(name)
         out, doc_ids, lengths = None, [], []
         for batch in batches:
             for part in slices(batch):
                 out = out or files.open_output_stream(f"{path}.bin")
-                ids, first = encoder.encode(part.column("text"))
+                ids, first = known.encode(part.column("text"))
                 ids = np.insert(ids, first[1:], end_id)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 doc_ids.append(part.column("doc_id").to_numpy())

@@ -1,7 +1,7 @@
 """Fast exact encoding of whole text columns with a ``tokenizers`` file.
 
 Natural text repeats its words, so each distinct piece of text is encoded once
-per task and looked up afterwards. A piece is a run of white space and the word
+per Python worker and looked up afterwards. A piece is a run of white space and the word
 behind it. The tokenizers this is for (byte-level BPE and BPE with word ends)
 first split text at the start of every white-space run, so the ids of a text
 are the ids of its pieces in order. Texts with white space other than the ASCII
@@ -10,6 +10,7 @@ kind are encoded directly.
 
 from __future__ import annotations
 
+import functools
 import re
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 from gridiron.llm.words import _SPACE, Words, raw_text
 
 #: Ids kept for known pieces before the table starts afresh.
-KNOWN_IDS = 6_000_000
+KNOWN_IDS = 12_000_000
 
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 _MAYBE = np.zeros(256, dtype=bool)
@@ -32,8 +33,14 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+@functools.cache
+def encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer file, which a Python worker keeps for its next tasks."""
+    return Encoder(path)
+
+
 class Encoder:
-    """Encodes text columns; keep one per task."""
+    """Encodes text columns and remembers the pieces it has seen."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
