@@ -57,7 +57,10 @@ RUSH_FEATURES = ["down", "distance", "yardline_100", "defenders_in_box", "rpo",
 
 
 def drive_points(standard: DataFrame) -> DataFrame:
-    """Adds ``drive_points``: the points scored on the play's drive, a label for EP fits.
+    """Adds ``drive_points``: the points the drive brought its offense, a label for EP fits.
+
+    Points on plays that change possession count for the other team, so a returned
+    interception is negative.  Field goals count only under the corrected rules.
 
     Drive totals are a grouped aggregate (combined before the shuffle) joined
     back on the drive, rather than a window: a window would sort a whole
@@ -66,7 +69,7 @@ def drive_points(standard: DataFrame) -> DataFrame:
     count as one drive, as they would in a window.
     """
     totals = (standard.groupBy(F.col("game_id").alias("_g"), F.col("drive_id").alias("_d"))
-              .agg(F.sum(F.coalesce(F.col("points_scored"), F.lit(0))).cast("double")
+              .agg(F.sum(F.coalesce(F.col("points_scored") * F.col("next_possession"), F.lit(0))).cast("double")
                    .alias("drive_points")))
     same_drive = (F.col("game_id").eqNullSafe(F.col("_g"))
                   & F.col("drive_id").eqNullSafe(F.col("_d")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gridiron.functions.columns import count_where, is_true, mean_where, ratio, total
 from gridiron.operators.charting import CHARTED_STEPS
 from gridiron.operators.sqlchain import sql_with
-from gridiron.operators.standard import SCORED_STEPS
+from gridiron.operators.standard import CORRECTED_SCORED_STEPS
 
 TEAM_KEY = ["season", "team"]
 TEAM_SEASON_COLUMNS = [
@@ -106,7 +106,8 @@ def drive_outcomes(scored: DataFrame) -> DataFrame:
     """One row per drive: team, start, plays, yards, how it ended, points and EPA.
 
     Plays are ordered within the drive by play number, then play id, so the
-    first and last play are well defined even when numbers repeat.
+    first and last play are well defined even when numbers repeat.  Points are the
+    offense's: those on plays that change possession count against it.
     """
     c = F.col
     order = F.struct("play_number", "play_id")
@@ -126,7 +127,7 @@ def drive_outcomes(scored: DataFrame) -> DataFrame:
                  F.max(c("punt_attempt") == 1).alias("punt"),
                  F.max(c("safety") == 1).alias("safety"),
                  count_where(c("next_possession") == -1).alias("turnovers"),
-                 total("points_scored").alias("points"),
+                 total(c("points_scored") * c("next_possession")).alias("points"),
                  F.coalesce(F.sum("epa"), F.lit(0.0)).alias("epa_total"))
             .select(*DRIVE_COLUMNS))
 
@@ -171,7 +172,7 @@ FROM (
 TEAM_SEASONS_SQL = _team_seasons_sql("offense", {})
 DEFENSE_TEAM_SEASONS_SQL = _team_seasons_sql("defense", DEFENSE_NAMES)
 
-DRIVE_OUTCOMES_SQL = sql_with(SCORED_STEPS, """
+DRIVE_OUTCOMES_SQL = sql_with(CORRECTED_SCORED_STEPS, """
 SELECT f.season, f.game_id, f.drive_id, a.drive_number, f.offense, f.defense, a.plays,
        f.yardline_100 AS start_yardline_100, a.yards, f.play_type AS first_play_type,
        l.play_type AS last_play_type, a.touchdown, a.field_goal_attempt, a.punt, a.safety,
@@ -182,14 +183,14 @@ FROM (SELECT season, game_id, drive_id, min(drive_number) AS drive_number, count
              bool_or(fg_attempt = 1) AS field_goal_attempt, bool_or(punt_attempt = 1) AS punt,
              bool_or(safety = 1) AS safety,
              count(*) FILTER (WHERE next_possession = -1) AS turnovers,
-             coalesce(sum(points_scored), 0) AS points, coalesce(sum(epa), 0.0) AS epa_total
-      FROM scored_plays GROUP BY season, game_id, drive_id) a
+             coalesce(sum(points_scored * next_possession), 0) AS points, coalesce(sum(epa), 0.0) AS epa_total
+      FROM corrected_scored_plays GROUP BY season, game_id, drive_id) a
 JOIN (SELECT *, row_number() OVER (PARTITION BY season, game_id, drive_id
                                    ORDER BY play_number, play_id) AS k
-      FROM scored_plays) f
+      FROM corrected_scored_plays) f
   ON f.season = a.season AND f.game_id = a.game_id AND f.drive_id = a.drive_id AND f.k = 1
 JOIN (SELECT *, row_number() OVER (PARTITION BY season, game_id, drive_id
                                    ORDER BY play_number DESC, play_id DESC) AS k
-      FROM scored_plays) l
+      FROM corrected_scored_plays) l
   ON l.season = a.season AND l.game_id = a.game_id AND l.drive_id = a.drive_id AND l.k = 1
 """)

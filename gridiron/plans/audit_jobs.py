@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridiron.operators import audits
 from gridiron.plans.inputs import PlayData
+from gridiron.sources.sinks import stage
 from gridiron.sources import sinks
 
 
@@ -29,7 +30,7 @@ def audit_head_tail(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """First and last turnover-audit plays and the first roster rows."""
     data = PlayData(spark, root)
     # Both ends read the listing, so it is stored once rather than derived twice.
-    listing = data.store(audits.fumble_audit(data.attributed, "either"), "turnover_audit")
+    listing = stage(audits.fumble_audit(data.attributed, "either"), "turnover_audit")
     return audits.audit_head_tail(listing, data.rosters, n)
 
 

@@ -17,20 +17,13 @@ from pyspark.sql import functions as F
 from gridiron.functions.ep import STOCK_MODEL, EPModel
 from gridiron.operators import attribution, charting, ingest, rosters, standard
 from gridiron.sources.sinks import stage
-from gridiron.sources.tables import read_table, stored_bytes, table_path
-
-# Session setting: landed plays, stat lines and charting (bytes) from which
-# jobs store an input they read in several branches instead of re-deriving
-# it per branch.  Below it a write and a re-read cost more than they save.
-STORE_MIN_BYTES_CONF = "gridiron.store.minBytes"
-STORE_MIN_BYTES = 512 * 1024 * 1024
-
+from gridiron.sources.tables import read_table
 
 class PlayData:
     """Lazily derived play and roster frames for one folder of landed tables."""
 
     def __init__(self, spark: SparkSession, root: str, rules: str = "coded",
-                 model: EPModel = STOCK_MODEL, seasons: tuple[int, int] | None = None):
+                 model: EPModel = STOCK_MODEL, seasons: tuple[int | None, int | None] | None = None):
         self.spark, self.root, self.rules, self.model = spark, root, rules, model
         self.seasons = seasons
 
@@ -38,37 +31,30 @@ class PlayData:
         df = read_table(self.spark, self.root, name)
         if self.seasons is not None and "season" in df.columns:
             # A literal range on the partition/season column: pruned at the scan.
-            df = df.filter(F.col("season").between(*self.seasons))
+            df = self.in_range(df)
         return df
 
+    def in_range(self, df: DataFrame) -> DataFrame:
+        """The rows of the built seasons; an open end is None."""
+        first, last = self.seasons or (None, None)
+        df = df if first is None else df.filter(F.col("season") >= first)
+        return df if last is None else df.filter(F.col("season") <= last)
+
     def use_stored_scored(self, scored: DataFrame) -> "PlayData":
         """Take scored plays from a stored table; charted plays then build on it."""
         self.__dict__["scored"] = scored
         self.__dict__.pop("charted", None)
         return self
 
-    def worth_storing(self) -> bool:
-        """Whether the landed plays, stat lines and charting reach the store threshold."""
-        limit = self.spark.conf.get(STORE_MIN_BYTES_CONF, None)
-        limit = STORE_MIN_BYTES if limit is None else int(limit)
-        paths = [table_path(self.root, t) for t in ("plays", "play_stats", "charting")]
-        return stored_bytes(self.spark, paths) >= limit
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` written once to the shared folder and read back, when worth storing.
-
-        For a frame a job reads in several branches.  Spark reuses a shuffle
-        only between identical sub-plans, and column pruning makes each
-        branch's plan differ, so without this every branch re-runs landing
-        and attribution.  The stored copy also cuts the lineage: a lost
-        executor recomputes from it, not from raw stats.  On small inputs
-        (below ``gridiron.store.minBytes``) the branches simply recompute.
-        """
-        return stage(df, name) if self.worth_storing() else df
-
     def stage_charted(self) -> "PlayData":
-        """Read the charted plays from one stored copy (see ``store``)."""
-        return self.use_stored_charted(self.store(self.charted, "charted_plays"))
+        """Read the charted plays from one stored copy.
+
+        For jobs that read them in several branches.  Spark reuses a shuffle only
+        between identical sub-plans, and column pruning makes each branch's plan
+        differ, so without this every branch re-runs landing and attribution.  The
+        copy also cuts the lineage: a lost executor recomputes from it.
+        """
+        return self.use_stored_charted(stage(self.charted, "charted_plays"))
 
     def use_stored_charted(self, charted: DataFrame) -> "PlayData":
         """Take charted plays from a stored table, so the charting join runs once."""

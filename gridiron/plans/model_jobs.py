@@ -12,10 +12,10 @@ def fit_expected_points(spark: SparkSession, root: str, label: str = "drive_poin
                         pooled: bool = False) -> DataFrame:
     """EP coefficients per season (or pooled) by least squares on ``label``.
 
-    The default label is the points scored on the play's drive, derived
-    from the standard plays; any numeric standard-play column may be named.
+    The default label is the points the play's drive brought its offense, under
+    the corrected rules; any numeric standard-play column may be named.
     """
-    standard = PlayData(spark, root).standard
+    standard = PlayData(spark, root, rules="corrected").standard
     if label == "drive_points":
         standard = models.drive_points(standard)
     return models.fit_expected_points(standard, label, pooled)

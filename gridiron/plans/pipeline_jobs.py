@@ -65,14 +65,13 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return read_any(spark, path, schema, fmt="csv")
 
 
-def write_tables_csv(spark: SparkSession, tables: dict[str, DataFrame], out: str
-                     ) -> dict[str, DataFrame]:
-    """Write each table as CSV, one folder per season, and return the tables read back."""
+def write_tables_csv(data: PlayData, tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write each table as one CSV per season; return the built seasons of the tables read back."""
     stored = {}
     for name, df in tables.items():
         path = f"{out}/{name}"
         sinks.write_season_csv(df, path)
-        stored[name] = _read_csv(spark, path, df.schema)
+        stored[name] = data.in_range(_read_csv(data.spark, path, df.schema))
     return stored
 
 
@@ -92,7 +91,8 @@ def write_player_csv(spark: SparkSession, root: str, out: str | None = None) ->
     """Write the four player tables as per-season CSV; return rows and columns read back."""
     path = out or sinks.output_path(spark, "player_csv")
     # Four tables and two models read the charted plays: one stored copy serves them all.
-    stored = write_tables_csv(spark, player_tables(PlayData(spark, root).stage_charted()), path)
+    data = PlayData(spark, root).stage_charted()
+    stored = write_tables_csv(data, player_tables(data), path)
     counts = [df.groupBy("season").agg(F.count(F.lit(1)).cast("long").alias("rows"))
               .select(F.lit(name).alias("table"), "season", "rows",
                       F.lit(len(df.columns)).alias("columns"))
@@ -109,7 +109,7 @@ def store_scored_plays(data: PlayData, path: str) -> DataFrame:
 def store_charted_plays(data: PlayData, path: str) -> DataFrame:
     """Write scored plays with their charting columns, partitioned by season; return them."""
     sinks.write_partitioned_parquet(data.charted, path)
-    return data.spark.read.parquet(path)
+    return data.in_range(data.spark.read.parquet(path))
 
 
 def build_season_tables(spark: SparkSession, root: str, start: int | None = None,
@@ -118,13 +118,14 @@ def build_season_tables(spark: SparkSession, root: str, start: int | None = None
 
     Stored under ``out``: ``charted_plays`` (scored standard plays with
     their charting columns, Parquet by season) and one CSV folder per player
-    table, each with one sub-folder per season.
+    table, each with one file per season.  Building other seasons into the same
+    folder later leaves these as they are.
     """
     base = out or sinks.output_path(spark, "season_build")
-    seasons = None if start is None and end is None else (start or 0, end or 9999)
+    seasons = None if start is None and end is None else (start, end)
     data = PlayData(spark, root, seasons=seasons)
     data.use_stored_charted(store_charted_plays(data, f"{base}/charted_plays"))
-    stored = write_tables_csv(spark, player_tables(data), base)
+    stored = write_tables_csv(data, player_tables(data), base)
     return _table_checks(stored)
 
 
@@ -134,8 +135,8 @@ def rebuild_season_partition(spark: SparkSession, root: str, season: int | None
 
     ``table`` is the stored, season-partitioned play table; when None, a new
     one is first built for every season.  ``season`` defaults to the latest
-    season in the raw plays.  Only that season's folder is replaced (dynamic
-    partition overwrite), so re-running after a stop gives the same table.
+    season in the raw plays.  Only that season's partition is overwritten, also
+    when no raw plays of it are left: then it holds no rows afterwards.
     """
     if table is None:
         table = sinks.output_path(spark, "standard_plays")
@@ -143,7 +144,8 @@ def rebuild_season_partition(spark: SparkSession, root: str, season: int | None
     if season is None:
         season = PlayData(spark, root).table("plays").agg(F.max("season")).first()[0]
     fresh = PlayData(spark, root, seasons=(season, season)).scored
-    sinks.write_partitioned_parquet(fresh.filter(F.col("season") == season), table)
+    (fresh.filter(F.col("season") == season).drop("season")
+     .write.mode("overwrite").parquet(f"{table}/season={season}"))
     return spark.read.parquet(table).select(*STORED_PLAY_COLUMNS)
 
 

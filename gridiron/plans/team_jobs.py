@@ -20,7 +20,7 @@ def defense_team_seasons(spark: SparkSession, root: str) -> DataFrame:
 
 def drive_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """One row per drive with its team, start, length, result, points and EPA."""
-    return teams.drive_outcomes(PlayData(spark, root).scored)
+    return teams.drive_outcomes(PlayData(spark, root, rules="corrected").scored)
 
 
 def player_game_log(spark: SparkSession, root: str) -> DataFrame:

@@ -81,15 +81,19 @@ def read_partitioned_parquet(spark: SparkSession, path: str, columns: list[str])
 
 
 def write_season_csv(df: DataFrame, path: str, season_col: str = "season") -> None:
-    """One CSV folder per season with header and blank nulls.
+    """One CSV file per season, in a folder of its own, with header and blank nulls.
+
+    Only the seasons present in ``df`` are replaced.  A season's rows go to one
+    task, so this is for tables bounded by rosters, not by plays.
 
     The partition column is a copy of the season, so ``season`` itself stays
     in every file and the column order is the frame's order.  Nulls are
     written blank and empty strings as ``""``, and white space is kept, so a
     read back with a header gives the same values.
     """
-    (df.withColumn("season_folder", F.col(season_col))
+    (df.withColumn("season_folder", F.col(season_col)).repartition("season_folder")
        .write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .option("header", True)
        .option("nullValue", "")
        .option("ignoreLeadingWhiteSpace", False)

@@ -59,22 +59,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_any(spark, table_path(root, name), SCHEMAS[name])
 
 
-def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size in bytes of the files under ``paths`` (missing paths count 0).
-
-    A metadata call on the file system; no Spark job runs.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            total += fs.getContentSummary(p).getLength()
-    return total
-
-
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
     return read_any(spark, path, SCHEMAS["plays"])
 

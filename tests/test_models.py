@@ -66,9 +66,11 @@ def test_expected_points_fit_is_least_squares(data):
 
 def test_drive_points_total_each_drive(data):
     got = models.drive_points(data.standard).select(
-        "play_id", "game_id", "drive_id", "points_scored", "drive_points").toPandas()
+        "play_id", "game_id", "drive_id", "points_scored", "next_possession",
+        "drive_points").toPandas()
     want = (got.fillna({"points_scored": 0})
-            .groupby(["game_id", "drive_id"], dropna=False)["points_scored"].transform("sum"))
+            .assign(points=lambda d: d.points_scored * d.next_possession)
+            .groupby(["game_id", "drive_id"], dropna=False)["points"].transform("sum"))
     assert len(got) == data.standard.count()
     assert (got["drive_points"].to_numpy() == want.to_numpy()).all()
 

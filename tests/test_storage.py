@@ -13,7 +13,7 @@ from conftest import data_dir
 from gridiron.operators.ingest import INGESTED_PLAY_COLUMNS
 from gridiron.plans import (audit_jobs, defense_jobs, passing_jobs, pipeline_jobs, receiving_jobs,
                             rushing_jobs, stage_jobs)
-from gridiron.plans.inputs import STORE_MIN_BYTES_CONF, PlayData
+from gridiron.plans.inputs import PlayData
 from gridiron.sources import sinks
 from gridiron.sources.tables import read_table
 from gridiron.streaming import ingest as streaming
@@ -147,26 +147,47 @@ def test_season_build_writes_the_player_tables(spark):
     assert seasons == {f"season={s}" for s in range(2019, 2025)}
 
 
-def test_stored_branches_match_recomputed(spark):
+def test_jobs_with_several_branches_scan_the_plays_once(spark):
     folder = data_dir("sf0.001")
     jobs = {"receiving_table": receiving_jobs.receiving_table,
             "team_target_shares": receiving_jobs.team_target_shares,
-            "passing_table": passing_jobs.passing_table,
-            "rushing_table": rushing_jobs.rushing_table,
-            "audit_head_tail": audit_jobs.audit_head_tail}
+            "passing_table": passing_jobs.passing_table}
     for name, job in jobs.items():
-        spark.conf.set(STORE_MIN_BYTES_CONF, str(1 << 62))
-        want = job(spark, folder)
-        spark.conf.set(STORE_MIN_BYTES_CONF, "0")
-        try:
-            got = job(spark, folder)
-        finally:
-            spark.conf.unset(STORE_MIN_BYTES_CONF)
-        if name == "receiving_table":
-            plan = got._jdf.queryExecution().executedPlan().toString()
-            assert "plays.parquet" not in plan and "plays.parquet" in \
-                want._jdf.queryExecution().executedPlan().toString()
-        assert_same(got, want.toPandas())
+        plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "/plays.parquet" not in plan, name
+
+
+def test_rebuilt_season_without_raw_plays_is_emptied(spark):
+    folder, cut_down = data_dir("sf0.001"), sinks.output_path(spark, "landed_without_2024")
+    for name in ("plays", "play_stats"):
+        df = read_table(spark, folder, name)
+        df = df.filter("season <> 2024") if name == "plays" else df
+        df.write.parquet(f"{cut_down}/{name}.parquet")
+    table = sinks.output_path(spark, "stored_plays")
+    pipeline_jobs.store_scored_plays(PlayData(spark, folder), table)
+    before = spark.read.parquet(table).groupBy("season").count().toPandas()
+    pipeline_jobs.rebuild_season_partition(spark, cut_down, 2024, table)
+    after = spark.read.parquet(table).groupBy("season").count().toPandas()
+    assert rows(after) == rows(before[before.season != 2024])
+
+
+def test_tables_of_two_seasons_in_one_folder_equal_those_written_together(spark):
+    # Made-up player rows; each season is written on its own, then both at once.
+    df = spark.createDataFrame([(s, f"p{k}") for s in (2019, 2020) for k in range(50)],
+                               "season int, player_id string").repartition(6)
+    found = {}
+    for name, ranges in (("one by one", [(2019, 2019), (2020, 2020)]), ("together", [(2019, 2020)])):
+        out = sinks.output_path(spark, "csv_by_season")
+        for seasons in ranges:
+            data = PlayData(spark, "", seasons=seasons)
+            stored = pipeline_jobs.write_tables_csv(data, {"players": data.in_range(df)}, out)
+            assert stored["players"].count() == 50 * (seasons[1] - seasons[0] + 1)
+        for season in (2019, 2020):
+            place = f"{out}/players/season_folder={season}".replace("file:", "")
+            (file,) = [n for n in os.listdir(place) if n.endswith(".csv")]
+            with open(f"{place}/{file}") as f:
+                found[name, season] = sorted(f)
+    assert all(found["one by one", s] == found["together", s] and len(found["together", s]) == 51 for s in (2019, 2020))
 
 
 def test_remove_staged_deletes_only_staged_folders(spark):

@@ -55,3 +55,16 @@ def test_defense_view_covers_the_same_plays(data):
     defense = teams.defense_team_seasons(data.charted).agg(
         F.sum("plays_faced"), F.sum("pass_attempts_faced"), F.sum("rush_yards_allowed")).first()
     assert tuple(offense) == tuple(defense)
+
+
+def test_drive_points_are_signed_for_the_offense(spark):
+    # Made-up drives: a field goal, a touchdown, a safety and a returned interception.
+    plays = [("fg", 3, 1), ("td", 7, 1), ("safety", -2, 1), ("returned", 7, -1)]
+    df = spark.createDataFrame(
+        [(2020, 1, drive, 1, k, f"{drive}{k}", "A", "B", 50, 5, "Rush", 0, 0, 0, 0, possession if k else 1, points if k else 0, 0.0)
+         for drive, points, possession in plays for k in (0, 1)],
+        "season int, game_id long, drive_id string, drive_number int, play_number int, play_id string, offense string, "
+        "defense string, yardline_100 int, yards_gained int, play_type string, touchdown int, fg_attempt int, "
+        "punt_attempt int, safety int, next_possession int, points_scored int, epa double")
+    got = {r["drive_id"]: r["points"] for r in teams.drive_outcomes(df).collect()}
+    assert got == {"fg": 3, "td": 7, "safety": -2, "returned": -7}
