@@ -108,7 +108,8 @@ def test_packing_places_every_token_once(docs, corpus, tokenizers):
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == end[r.sequence_id]
         end[r.sequence_id] += r.length
-    assert max(end.values()) <= size and len(end) <= total / size * 1.03  # near copies of 470 ids leave gaps that little fits in
+    halves = sum(r.length * 2 > size for r in rows)  # no two of these fit together
+    assert max(end.values()) <= size and len(end) <= max(-(-total // size), halves) * 1.03, (len(end), halves)
 
 
 def test_contamination_equals_exact_containment(spark, docs, corpus):
