@@ -6,12 +6,15 @@ import hashlib
 import itertools
 
 import numpy as np
+import pytest
 
 from gridiron.llm import main_text, vector_join, warc
 
 
-def test_vector_links_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("home", [8192, 7])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, home):
     monkeypatch.setattr(vector_join, "CELL", 40)
+    monkeypatch.setattr(vector_join, "HOME", home)
     rng = np.random.default_rng(2)
     rows = [x.tolist() for x in rng.normal(size=(200, 8))]
     rows += [(np.array(rows[k % 5]) + rng.normal(size=8) * 0.15).tolist() for k in range(150)]
