@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are fingerprinted at once; one longer document is taken alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -53,7 +53,9 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
 def byte_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """What ``span_hashes`` needs of a slice of text."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * _power("up", _STEP, len(data)), out=sums[1:])
+    np.take(_BYTE_LOWER if lower else _BYTE, data, out=sums[1:], mode="clip")  # in place, as it is eight times the text
+    sums[1:] *= _power("up", _STEP, len(data))
+    np.cumsum(sums[1:], out=sums[1:])
     return sums
 
 
