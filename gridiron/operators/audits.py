@@ -139,8 +139,7 @@ def unknown_roster_players(attributed: DataFrame, rosters: DataFrame) -> DataFra
     joined = per_player.join(known, ["season", "player_id"], "left")
     unknown = F.col("_known").isNull()
     return (joined.groupBy("season", "role")
-            .agg(F.count_distinct(F.when(unknown, F.col("player_id"))).cast("long")
-                 .alias("unknown_players"),
+            .agg(F.count_if(unknown).cast("long").alias("unknown_players"),  # one row per player
                  F.coalesce(F.sum(F.when(unknown, F.col("plays"))), F.lit(0)).cast("long")
                  .alias("plays")))
 
