@@ -36,7 +36,7 @@ from gridiron.sources.sinks import stage
 #: Words of an anchor.
 ANCHOR = 6
 #: Bytes of passages that one automaton is made for.
-PORTION = 3_000_000
+PORTION = 1_000_000
 _BREAK = 0x10FFFF
 _PASSAGE = "anchor long, doc_id long, start int, words binary"
 

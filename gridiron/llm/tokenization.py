@@ -20,7 +20,9 @@ from tokenizers import Tokenizer
 from gridiron.llm.words import _SPACE, Words, raw_text
 
 #: Ids kept for known pieces before the table starts afresh.
-KNOWN_IDS = 12_000_000
+KNOWN_IDS = 6_000_000
+#: New pieces encoded at once, as the tokenizer returns far more than their ids.
+_LEARNT = 4096
 
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 _MAYBE = np.zeros(256, dtype=bool)
@@ -49,14 +51,17 @@ class Encoder:
 
     def _forget(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
-        self.at = self.length = np.zeros(0, dtype=np.int64)
+        self.at = self.length = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces (keys ascending, none known yet)."""
-        new = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        length = np.fromiter(map(len, new), dtype=np.int64, count=len(new))
-        flat = np.fromiter((i for ids in new for i in ids), dtype=np.uint32, count=int(length.sum()))
+        lengths, ids = [], []
+        for a in range(0, len(pieces), _LEARNT):
+            new = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[a:a + _LEARNT], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, new), dtype=np.int64, count=len(new)))
+            ids.append(np.fromiter((i for x in new for i in x), dtype=np.uint32, count=int(lengths[-1].sum())))
+        length, flat = np.concatenate(lengths), np.concatenate(ids)
         place = np.searchsorted(self.keys, keys)
         self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(length) - length)
         self.length = np.insert(self.length, place, length)
@@ -93,7 +98,7 @@ class Encoder:
         if not len(self.keys):
             return np.zeros(len(hashes), dtype=np.int64), np.full(len(hashes), -1)
         k = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return self.at[k], np.where(self.keys[k] == hashes, self.length[k], -1)
+        return self.at[k].astype(np.int64), np.where(self.keys[k] == hashes, self.length[k], -1).astype(np.int64)
 
     def _direct(self, texts, data, offsets, ids, first):
         """Encode the texts with other white space as a whole."""

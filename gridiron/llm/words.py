@@ -42,12 +42,14 @@ _powers: dict[str, np.ndarray] = {}
 
 
 def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
-    """base ** 0..n-1 modulo 2**64, kept for the next slice."""
-    if len(_powers.get(name, ())) < n:
-        steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
-        steps[0] = 1
-        _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[name][:n]
+    """base ** 0..n-1 modulo 2**64; those that a slice needs are kept, more are made for one long document only."""
+    if len(powers := _powers.get(name, ())) < n:
+        powers = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+        if n <= SLICE_BYTES + 1:
+            _powers[name] = powers
+    return powers[:n]
 
 
 def byte_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
