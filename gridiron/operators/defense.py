@@ -82,8 +82,8 @@ def defender_roles(charted: DataFrame) -> DataFrame:
                                            F.lit(role).alias("role"))))
     needed = ["season", "complete", "yards_gained", "touchdown", "interception", "pass_breakup",
               "epa", *TACKLING_SUMS.values()]
-    exploded = charted.select(*needed, F.explode(F.array(*structs)).alias("credit"))
-    return exploded.filter(F.col("credit").isNotNull()).select("credit.*", *needed)
+    credits = F.array_compact(F.array(*structs))  # most plays credit one or two of the roles
+    return charted.select(*needed, F.explode(credits).alias("credit")).select("credit.*", *needed)
 
 
 def _in(role: str) -> Column:

@@ -8,7 +8,7 @@ survives, the latest delivery.  Stat rows arrive in order within a game
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridiron.operators.sqlchain import sql_with
@@ -37,6 +37,11 @@ STAT_COLUMNS = ["game_id", "stat_seq", "play_id", "team", "athlete_id", "athlete
                 "stat_type", "stat"]
 
 
+def utc_time(column: str) -> Column:
+    """A time stored without a zone, read as UTC whatever the session's time zone is."""
+    return F.concat(F.col(column).cast("timestamp_ntz").cast("string"), F.lit("+00:00")).cast("timestamp")
+
+
 def ingest_plays(raw: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS) -> DataFrame:
     """Weeks ``weeks`` only, one row per play id: the latest delivery.
 
@@ -48,14 +53,17 @@ def ingest_plays(raw: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS) -> Data
     latest = Window.partitionBy("id").orderBy(F.col("landed_at").desc())
     ranked = kept.withColumn("_delivery", F.row_number().over(latest)).filter("_delivery = 1")
     out = [F.col(old).alias(new) for old, new in PLAY_COLUMNS]
-    # Landing times are wall-clock UTC; expose them as Spark timestamps.
-    out[-1] = F.col("landed_at").cast("timestamp").alias("landed_at")
+    out[-1] = utc_time("landed_at").alias("landed_at")
     return ranked.select(out)
 
 
 def ingest_play_stats(raw: DataFrame) -> DataFrame:
-    """One row per (game_id, stat_seq); exact repeats collapse, values unchanged."""
-    return raw.select(*STAT_COLUMNS).distinct()
+    """One row per (game_id, stat_seq), values unchanged.
+
+    Rows with the same key are copies, so comparing keys is enough, and a job that only counts
+    rows reads just these two columns.
+    """
+    return raw.select(*STAT_COLUMNS).dropDuplicates(["game_id", "stat_seq"])
 
 
 INGESTED_PLAYS_SQL = """

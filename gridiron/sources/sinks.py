@@ -67,9 +67,11 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by=("season",)
     """Write ``df`` as Parquet partitioned by season.
 
     Dynamic partition overwrite replaces only the seasons present in ``df``
-    and leaves every other season folder as it was.
+    and leaves every other season folder as it was.  Rows are gathered by season
+    first, so a season has a few large files; Spark splits seasons that are too
+    large for one task.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))

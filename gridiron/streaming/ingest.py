@@ -7,7 +7,7 @@ the latest ``landed_at`` wins, so late re-deliveries replace earlier rows
 and exact repeats change nothing.  The micro-batch id is the version number,
 so a batch replayed after a stop rewrites the same version from the same
 base: no play is lost or doubled across restarts.  Stat lines never change,
-so they are de-duplicated by the stream and appended.
+so they are appended as they come, and readers drop repeats.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from gridiron.operators import audits
-from gridiron.operators.ingest import PLAY_COLUMNS, REGULAR_WEEKS, STAT_COLUMNS
+from gridiron.operators.ingest import (PLAY_COLUMNS, REGULAR_WEEKS, STAT_COLUMNS, ingest_play_stats,
+                                       utc_time)
 from gridiron.sources import sinks
 from gridiron.sources.schemas import PLAY_STATS, RAW_PLAYS
 from gridiron.sources.sinks import VersionedTable
@@ -31,7 +32,7 @@ def landing_glob(root: str, name: str) -> str:
 def landed_plays(stream: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS) -> DataFrame:
     """Raw play deliveries of the regular weeks, renamed to the landed columns."""
     out = [F.col(old).alias(new) for old, new in PLAY_COLUMNS]
-    out[-1] = F.col("landed_at").cast("timestamp").alias("landed_at")
+    out[-1] = utc_time("landed_at").alias("landed_at")
     return stream.filter(F.col("week").between(*weeks)).select(out)
 
 
@@ -65,18 +66,18 @@ def start_play_ingest(spark: SparkSession, source: str, out: str, available_now:
 
 def start_stat_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
                       max_files: int | None = None):
-    """Stream stat lines landing at ``source`` into an append-only table, each line once.
+    """Stream stat lines landing at ``source`` into an append-only table.
 
     Stat lines never change once landed (rows sharing (game_id, stat_seq)
-    are copies), so no merge is needed: the stream's own de-duplication
-    state drops repeats and the Parquet sink appends each batch exactly once
-    (its commit log is what readers follow).  A batch costs what it holds,
-    not what the table holds.
+    are copies), so no merge is needed: the Parquet sink appends each batch
+    exactly once (its commit log is what readers follow), and ``current_stats``
+    drops lines that landed again.  The stream keeps no state, so a batch costs
+    what it holds, however long the stream has run.
     """
     reader = spark.readStream.schema(PLAY_STATS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    lines = reader.parquet(source).select(*STAT_COLUMNS).dropDuplicates(["game_id", "stat_seq"])
+    lines = reader.parquet(source).select(*STAT_COLUMNS)
     writer = (lines.writeStream.format("parquet").outputMode("append")
               .option("path", f"{out}/table").option("checkpointLocation", f"{out}/checkpoint"))
     if available_now:
@@ -93,10 +94,12 @@ def current_plays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def current_stats(spark: SparkSession, path: str) -> DataFrame:
-    """The streamed stat table at ``path`` (empty before the first batch)."""
+    """The streamed stat lines at ``path``, each once (none before the first batch)."""
     try:
-        return spark.read.schema(PLAY_STATS).parquet(path).select(*STAT_COLUMNS)
-    except AnalysisException:
+        return ingest_play_stats(spark.read.schema(PLAY_STATS).parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], PLAY_STATS).select(*STAT_COLUMNS)
 
 

@@ -114,7 +114,7 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     assert rows(got.toPandas()) == rows(want.toPandas())
 
 
-def test_stat_stream_appends_each_line_once(spark, tmp_path):
+def test_streamed_stat_lines_are_read_once(spark, tmp_path):
     folder = data_dir("sf0.001")
     raw = pq.read_table(f"{folder}/play_stats.parquet")
     landing = tmp_path / "stats"
@@ -129,6 +129,17 @@ def test_stat_stream_appends_each_line_once(spark, tmp_path):
     got = streaming.current_stats(spark, f"{out}/table")
     want = PlayData(spark, folder).stats
     assert rows(got.toPandas()) == rows(want.toPandas())
+    assert streaming.current_stats(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_landing_times_are_utc_in_any_session_time_zone(spark):
+    seconds = lambda: stage_jobs.ingest_plays(spark, data_dir("sf0.001")).agg(F.sum(F.unix_micros("landed_at"))).first()[0]
+    zone, utc = spark.conf.get("spark.sql.session.timeZone"), seconds()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        assert seconds() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_season_build_writes_the_player_tables(spark):
