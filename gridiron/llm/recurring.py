@@ -27,13 +27,14 @@ _SETTLED = -1
 _PACKED = "part int, keys binary, docs binary, known boolean"
 
 
-def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray, np.ndarray]],
+                   later: bool = False) -> DataFrame:
     """Per document (doc_id, text) the keys that at least one other document holds.
 
     ``keys_of`` gives the keys (64-bit) of a slice of documents and the document number
     of each; repeats do no harm. Returns rows of doc_id and ``keys``, packed little-endian
     unsigned 64-bit integers; a document may have several rows, each key once, and none
-    without recurring keys.
+    without recurring keys. With ``later``, only the keys that a document with a smaller id holds.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -42,8 +43,8 @@ def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray,
             for piece in slices(batch):
                 keys, doc = keys_of(split(piece.column("text")))
                 ids = piece.column("doc_id").to_numpy()[doc]
-                keys, ids, same = _sorted(keys, ids)
-                yield _packed(keys[same], ids[same], parts, True)
+                keys, ids, same = _sorted(keys, ids, later=later)
+                yield _packed(keys[same], ids[same], parts, True, by_document=later)
                 once = ~same
                 once[1:] |= same[1:] & (keys[1:] != keys[:-1])
                 once[:1] = True
@@ -60,15 +61,17 @@ def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray,
                     keys.append(k)
                     ids.append(d)
         if keys:
-            keys, ids, same = _sorted(np.concatenate(keys), np.concatenate(ids), distinct=False)
-            same &= ids != _SETTLED
+            keys, ids, same = _sorted(np.concatenate(keys), np.concatenate(ids), distinct=later, later=later)
+            if not later:
+                same &= ids != _SETTLED
             yield _by_document(keys[same], ids[same])
 
     return docs.mapInArrow(send, _PACKED).repartition("part").mapInArrow(meet, "doc_id long, keys binary")
 
 
-def _sorted(keys: np.ndarray, ids: np.ndarray, distinct: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs in order of key, and whether another pair has the same key."""
+def _sorted(keys: np.ndarray, ids: np.ndarray, distinct: bool = True,
+            later: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs in order of key, and whether another pair (with ``later``, one before it) has the same key."""
     order = np.lexsort((ids, keys)) if distinct else np.argsort(keys)
     keys, ids = keys[order], ids[order]
     if distinct and len(keys):
@@ -79,12 +82,13 @@ def _sorted(keys: np.ndarray, ids: np.ndarray, distinct: bool = True) -> tuple[n
     if len(keys) > 1:
         pair = keys[1:] == keys[:-1]
         same[1:] |= pair
-        same[:-1] |= pair
+        if not later:
+            same[:-1] |= pair
     return keys, ids, same
 
 
-def _packed(keys: np.ndarray, ids: np.ndarray, parts: int, known: bool) -> pa.RecordBatch:
-    part = (keys % np.uint64(parts)).astype(np.int32)
+def _packed(keys: np.ndarray, ids: np.ndarray, parts: int, known: bool, by_document: bool = False) -> pa.RecordBatch:
+    part = ((ids.view(np.uint64) if by_document else keys) % np.uint64(parts)).astype(np.int32)
     order = np.lexsort((ids, part))  # neighbouring ids compress well
     keys, ids, part = keys[order], ids[order], part[order]
     there, start = np.unique(part, return_index=True)

@@ -10,10 +10,14 @@ starts in a document with a smaller id. Steps:
 3. Around recurring anchors the words themselves are sent to the anchor's shard. There,
    windows that recur are confirmed and compiled into an Aho-Corasick automaton (a word is
    a letter), which then reads all passages of the shard and locates every occurrence.
-4. The found windows return to their documents, and the words they cover are dropped.
-
-A shard is a stream sorted by anchor and document, read in portions of bounded size, so
-its memory doesn't grow with the number of occurrences.
+4. An anchor that very many documents hold has different words around it in nearly each of
+   them, too many for one shard. Its windows are dealt by the fingerprint of the whole window
+   instead: equal ones still meet, and each slice of text sends only its first document.
+5. The found windows return to their documents, and the words they cover are dropped.
+
+A shard is a stream sorted by anchor and document, read in portions. Besides a portion it
+holds the distinct passages of one anchor, which come from ``COMMON`` documents at most
+(more only in a corpus with over ``COMMON_ANCHORS`` common anchors).
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ from gridiron.sources.sinks import stage
 ANCHOR = 6
 #: Bytes of passages that one automaton is made for.
 PORTION = 1_000_000
+#: Documents from which on an anchor is common, and how many common anchors there can be (the most frequent ones).
+COMMON, COMMON_ANCHORS = 500, 1_000_000
 _BREAK = 0x10FFFF
 _PASSAGE = "anchor long, doc_id long, start int, words binary"
 
@@ -55,16 +61,38 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     copies = (prints.join(first, ["n", "s1", "s2"]).filter("doc_id > first")
               .select("doc_id", F.lit(True).alias("copy")).distinct())
 
-    anchors = gathered(recurring_keys(docs, lambda words: _anchors(words, size)[:2]))
-    passages = (docs.join(anchors.join(copies, "doc_id", "left_anti"), "doc_id")
-                .mapInArrow(lambda b: _passages(b, size), _PASSAGE))
-    found = (passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-             .mapInArrow(lambda b: _located(b, size), "doc_id long, keys binary"))
-    found = gathered(stage(found, "repeated_windows"))
+    anchors = stage(recurring_keys(docs, lambda words: _anchors(words, size)[:2]), "recurring_anchors")
+    common = common_anchors(anchors)
+    found = (passages(docs, gathered(anchors).join(copies, "doc_id", "left_anti"), common, size)
+             .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+             .mapInArrow(lambda b: _located(b, size), "doc_id long, keys binary")
+             .withColumn("prints", F.lit(None).cast("binary")))
+    if len(common):
+        later = recurring_keys(docs, lambda words: _common_windows(words, size, common), later=True)
+        found = found.union(later.select("doc_id", F.lit(None).cast("binary"), "keys"))
+    found = (stage(found, "repeated_windows").groupBy("doc_id")
+             .agg(F.collect_list("keys").alias("keys"), F.collect_list("prints").alias("prints")))
     return (docs.join(found.join(copies, "doc_id", "full"), "doc_id", "left")
             .mapInArrow(lambda b: _kept(b, size), "doc_id long, text string, n_words long, n_removed long"))
 
 
+def common_anchors(anchors: DataFrame) -> np.ndarray:
+    """The anchors that more than COMMON documents hold, of rows of doc_id and packed ``keys``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(keys, return_counts=True)], names=["anchor", "n"])
+
+    counts = anchors.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    most = counts.filter(F.col("n") > COMMON).orderBy(F.desc("n"), "anchor").limit(COMMON_ANCHORS)
+    return most.select("anchor").toArrow().column("anchor").to_numpy().view(np.uint64)
+
+
+def passages(docs: DataFrame, anchors: DataFrame, common: np.ndarray, size: int) -> DataFrame:
+    """The words around each document's recurring anchors, without the common ones."""
+    return docs.join(anchors, "doc_id").mapInArrow(lambda b: _passages(b, size, common), _PASSAGE)
+
+
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of words and two fingerprints of each document's word sequence."""
     for batch in batches:
@@ -99,14 +127,23 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return least[a], doc[a], window[a], window[b]
 
 
-def _passages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The words that the windows of each recurring anchor cover."""
+def _common_windows(words: Words, size: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the windows with a common anchor, and the document of each."""
+    anchor, doc, a, b = _anchors(words, size)
+    there = np.isin(anchor, common)
+    doc, a, n = doc[there], a[there], (b - a + 1)[there]
+    window, first = words.sequences(words.hashes(), size)
+    return window[spread(first[doc] + a, n)], np.repeat(doc, n)
+
+
+def _passages(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words that the windows of each recurring anchor cover, except common anchors."""
     for batch in batches:
         for part in slices(batch):
             words = split(part.column("text"))
             anchor, doc, a, b = _anchors(words, size)
             keys, row = unpack(part.column("keys"))
-            there = np.isin(mix(anchor + mix(doc)), mix(keys + mix(row)))
+            there = np.isin(mix(anchor + mix(doc)), mix(keys + mix(row))) & ~np.isin(anchor, common)
             anchor, doc, a, b = anchor[there], doc[there], a[there], b[there]
             raw = words.data.tobytes()
             start = words.starts[words.first[doc] + a].tolist()
@@ -184,6 +221,12 @@ def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             counts = words.counts()
             gone = np.zeros(len(words.starts), dtype=bool)
             at = words.first[row] + window.astype(np.int64)
+            prints, row = unpack(part.column("prints"))
+            if len(prints):
+                own, first = words.sequences(words.hashes(), size)
+                doc = np.repeat(np.arange(len(counts)), np.diff(first))
+                there = np.flatnonzero(np.isin(mix(own + mix(doc)), mix(prints + mix(row))))
+                at = np.concatenate([at, words.first[doc[there]] + there - first[doc[there]]])
             gone[spread(at, np.full(len(at), size))] = True
             gone |= np.repeat(pc.fill_null(part.column("copy"), False).to_numpy(zero_copy_only=False), counts)
             removed = np.concatenate([[0], np.cumsum(gone)])[words.first]

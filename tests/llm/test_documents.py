@@ -63,6 +63,27 @@ def test_repeated_passages_equal_brute_force(docs, corpus, size):
     assert sum(x[1] for x in want.values()) > 500
 
 
+@pytest.mark.parametrize("size", [13, 40])
+def test_common_anchors_change_no_result(docs, monkeypatch, size):
+    want = {tuple(r) for r in repeated_passages.remove_repeated_passages(docs, size).collect()}
+    monkeypatch.setattr(repeated_passages, "COMMON", 4)
+    assert {tuple(r) for r in repeated_passages.remove_repeated_passages(docs, size).collect()} == want
+
+
+def test_no_shard_gets_a_phrase_of_all_documents(spark, monkeypatch):
+    # Invented text: one phrase of 20 words, with other words around it in each document.
+    rng = np.random.default_rng(6)
+    phrase = " ".join(f"same{k}" for k in range(20))
+    other = lambda: " ".join(f"w{x}" for x in rng.integers(0, 10**6, 15))
+    docs = spark.createDataFrame([(i, f"{other()} {phrase} {other()}") for i in range(400)], "doc_id long, text string")
+    sent, passages = [], repeated_passages.passages
+    monkeypatch.setattr(repeated_passages, "COMMON", 50)
+    monkeypatch.setattr(repeated_passages, "passages", lambda *x: sent.append(passages(*x)) or sent[0])
+    got = repeated_passages.remove_repeated_passages(docs).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: 20 * (i > 0) for i in range(400)}
+    assert all(r["count"] <= 50 for r in sent[0].groupBy("anchor").count().collect())
+
+
 def test_passages_in_small_portions_are_the_same():
     import pyarrow as pa
     rng = np.random.default_rng(1)
