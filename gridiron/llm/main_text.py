@@ -8,7 +8,8 @@ maximum flow, is the cheapest labelling of the whole page.
 
 The classifier adds up two kinds of evidence: what the markup says about the place (article,
 navigation, class names), and a logistic regression on the text itself, trained on blocks of the
-given pages whose place leaves no doubt.
+given pages that lie in an article or in boilerplate. Neither decides alone: markup is often wrong about a
+whole page (a form or a sidebar layout around everything), so clear text and its neighbours outweigh it.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ from pyspark.sql import functions as F
 
 #: Pages and blocks that the classifier is trained on at most.
 TRAINING_PAGES, TRAINING_BLOCKS = 2_000, 40_000
-#: Log odds that the place gives: inside an article, inside boilerplate, elsewhere.
-PLACE = {1: 6.0, -1: -9.0, 0: 0.0}
+#: Places of a block. An article or main element below a WRAPPER or FORM is content again, below BOILERPLATE it isn't.
+ARTICLE, ELSEWHERE, FORM, WRAPPER, BOILERPLATE = 1, 0, -1, -2, -3
+#: Log odds that the place gives.
+PLACE = {ARTICLE: 3.5, ELSEWHERE: 0.0, FORM: -1.5, WRAPPER: -4.5, BOILERPLATE: -4.5}
+#: Weights of ``describe`` that training starts from and stays near to: long sentences without links are content.
+PRIOR = np.array([-3.0, 0.7, -4.0, 1.5, 0.0, 0.3, -2.0])
 #: Costs of labelling apart: neighbours, and neighbours or siblings with the same parent.
 NEIGHBOUR, SIBLING = 0.5, 0.7
 
@@ -35,19 +40,21 @@ _BLOCK = frozenset("address article aside blockquote body center dd details dial
                    "summary table tbody td tfoot th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset("script style noscript template textarea title iframe svg math object canvas audio video head".split())
-_NOT_CONTENT = frozenset("nav footer aside form menu dialog button select option".split())
+_NOT_CONTENT = frozenset("nav footer aside menu dialog button select option".split())
 _NOT_CONTENT_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments comment-list comments-area consent "
+    "contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer main-menu main-nav "
+    "main-navigation masthead menu modal nav nav-menu navbar navigation newsletter notice page-footer pagination popup promo "
+    "promotion related related-articles related-posts share share-buttons sidebar site-footer site-header site-nav "
+    "site-navigation social social-links sponsor sponsored subscribe toolbar widget widget-area".split())
 _TAG = re.compile(r"<!--(?:.*?-->|.*\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^<>]*(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_UNCLOSED = re.compile(r"<[a-zA-Z][^<>]*")
 _ENDS = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in _SILENT - {"head"}}
 
 
 def blocks(page: str) -> list[tuple[str, int, int, float]]:
-    """Text blocks in page order: text with single spaces, place (1 article, -1 boilerplate, 0 unknown), number
+    """Text blocks in page order: text with single spaces, place (a key of PLACE), number
     of the parent element, and the share of its characters that are links."""
     found, stack, text, linked, elements = [], [("", 0, 0)], [], 0, 0
     at, size = 0, len(page)
@@ -105,19 +112,21 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
 
 
 def _place(name: str, attributes: str, outer: int) -> int:
-    if outer < 0 or name in _NOT_CONTENT or (name == "header" and outer == 0):
-        return -1
-    if name in ("body", "html", "main", "article"):
-        return max(outer, int(name in ("main", "article")))
-    if attributes and any(_NOT_CONTENT_NAMES.intersection(_WORD.findall("".join(x).lower())) for x in _NAMES.findall(attributes)):
-        return -1
-    return outer
+    if outer == BOILERPLATE or name in _NOT_CONTENT or (name == "header" and outer != ARTICLE):
+        return BOILERPLATE
+    if name in ("body", "html", "main"):
+        return ARTICLE if name == "main" else outer
+    if attributes and any(_NOT_CONTENT_NAMES.intersection("".join(x).lower().split()) for x in _NAMES.findall(attributes)):
+        return BOILERPLATE if outer == ARTICLE or name == "article" else WRAPPER
+    if name == "article":
+        return ARTICLE
+    return min(outer, FORM) if name == "form" else outer
 
 
 def describe(text: str, links: float) -> list[float]:
-    """What the text classifier sees of a block."""
+    """What the text classifier sees of a block; tags that never close don't count as length."""
     n = len(text)
-    return [1.0, np.log1p(n), links, float(text[-1] in ".!?:;\"'”»"), text.count(" ") / n, text.count(",") / n * 10,
+    return [1.0, np.log1p(len(_UNCLOSED.sub("", text)) if "<" in text else n), links, float(text[-1] in ".!?:;\"'”»"), text.count(" ") / n, text.count(",") / n * 10,
             float("©" in text or "|" in text or "·" in text)]
 
 
@@ -195,24 +204,24 @@ def extract(page: str, weights: np.ndarray) -> str:
 def train(pages: DataFrame) -> np.ndarray:
     """Weights of the text classifier, from blocks inside articles and inside boilerplate of up to TRAINING_PAGES pages.
 
-    Zeros if there are no blocks of either kind.
+    PRIOR if there are no blocks of either kind.
     """
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(place > 0, describe(text, links)) for page in batch.column("html").to_pylist()
-                    for text, place, _, links in blocks(page) if place]
+            rows = [(place == ARTICLE, describe(text, links)) for page in batch.column("html").to_pylist()
+                    for text, place, _, links in blocks(page) if place not in (ELSEWHERE, FORM)]
             yield pa.RecordBatch.from_arrays([pa.array([float(y) for y, _ in rows], pa.float64()),
                                               pa.array([x for _, x in rows], pa.list_(pa.float64()))], names=["y", "x"])
 
     sample = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
     rows = sample.mapInArrow(describe_all, "y double, x array<double>").limit(TRAINING_BLOCKS).collect()
-    y, w = np.array([r["y"] for r in rows]), np.zeros(len(describe("x", 0.0)))
+    y, w = np.array([r["y"] for r in rows]), PRIOR
     if not 0 < y.sum() < len(y):
         return w
     x, weight = np.array([r["x"] for r in rows]), np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
-    for _ in range(30):  # Newton's method, with a penalty that keeps it finite
+    for _ in range(30):  # Newton's method, with a penalty on the distance from PRIOR
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (y - p)) - w
+        slope = x.T @ (weight * (y - p)) - (w - PRIOR)
         w = w + np.clip(np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope), -1, 1)
     return w
 

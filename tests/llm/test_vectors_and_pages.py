@@ -70,3 +70,15 @@ def test_main_text_of_made_up_pages(spark):
     got = {r.page_id: r for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[1].text == "A & B\nFirst line goes on.\nCafé — bold text.\nLast." and got[1].n_chars == len(got[1].text)
     assert [got[i].text for i in (2, 3, 4, 5, 6)] == [""] * 5
+
+
+@pytest.mark.parametrize("wrapper, article", [
+    ('<div class="layout has-sidebar">', "article"), ('<div class="layout has-sidebar">', "div"), ('<div class="comments-enabled">', "div"),
+    ("<form>", "article"), ("<form>", "div"), ('<div class="sidebar">', "main"), ("<div>", "div")])
+def test_wrappers_around_a_whole_page_keep_its_text(spark, wrapper, article):
+    # A made-up page whose wrapper looks like boilerplate.
+    text = [f"This is sentence {k} of the story, and it goes on for a while, as stories do. Then it ends." for k in range(6)]
+    page = (f"<body>{wrapper}<nav><a href=/>Home</a></nav><div class=ad>Buy now.</div><{article}>" + "".join(f"<p>{t}</p>" for t in text)
+            + f"</{article}><footer>© us | <a href=/t>Terms</a></footer>")
+    got = main_text.main_texts(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).collect()
+    assert got[0].text.split("\n") == text
