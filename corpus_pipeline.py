@@ -35,8 +35,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 40 words or more that earlier ones hold; those with nothing left go."""
-    kept = remove_repeated_passages(docs, size=40).filter("n_removed > 0").dropDuplicates(["doc_id"])
+    """Documents without the passages of 13 words or more that earlier ones hold; those with nothing left go."""
+    kept = remove_repeated_passages(docs, size=13).filter("n_removed > 0").dropDuplicates(["doc_id"])
     new = kept.select("doc_id", F.col("text").alias("_text"), (F.col("n_removed") == F.col("n_words")).alias("_gone"))
     text = F.coalesce("_text", "text")
     return (docs.join(new, "doc_id", "left").filter("_gone is null or not _gone")
