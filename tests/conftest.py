@@ -14,19 +14,14 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import data_dir
+
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["plays", "play_stats", "charting", "participation", "teams", "roster_entries",
           "transfer_snapshots", "play_types", "stat_types"]
 
 
-def data_dir(name: str) -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gridiron-tests-", dir="/tmp")

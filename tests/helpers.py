@@ -1,10 +1,20 @@
-"""Comparing a Spark result with an oracle result as a multiset of rows."""
+"""Where the test tables lie, and comparing a Spark result with an oracle result as a multiset of rows."""
 
 from __future__ import annotations
 
 import math
+import os
 
 import pandas as pd
+import pytest
+
+
+def data_dir(name: str) -> str:
+    """The folder of a table set; skips the test where TEST_DATA_DIR is not set."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(root, name)
 
 
 def _norm(v, digits: int):

@@ -5,10 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from gridiron.operators import gamelogs, passing, receiving, rushing
 from gridiron.plans.inputs import PlayData
-from helpers import assert_same
+from helpers import assert_same, data_dir
 
 # Game-log column -> (season table builder, season column).
 SEASON_TOTALS = {

@@ -12,13 +12,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from gridiron.functions.columns import is_true
 from gridiron.functions.ep import ep_features
 from gridiron.operators import models
 from gridiron.operators.passing import pass_rows
 from gridiron.operators.rushing import carries
 from gridiron.plans.inputs import PlayData
+from helpers import data_dir
 
 
 @pytest.fixture(scope="module")

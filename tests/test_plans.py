@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
 from gridiron.plans import (audit_jobs, check_jobs, defense_jobs, passing_jobs, receiving_jobs,
                             rushing_jobs, stage_jobs, team_jobs)
+from helpers import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")

@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from gridiron.operators.ingest import INGESTED_PLAY_COLUMNS
 from gridiron.plans import (audit_jobs, defense_jobs, passing_jobs, pipeline_jobs, receiving_jobs,
                             rushing_jobs, stage_jobs)
@@ -17,7 +16,7 @@ from gridiron.plans.inputs import PlayData
 from gridiron.sources import sinks
 from gridiron.sources.tables import read_table
 from gridiron.streaming import ingest as streaming
-from helpers import assert_same, rows
+from helpers import assert_same, data_dir, rows
 
 
 def test_roster_csv_round_trip_keeps_values(spark):

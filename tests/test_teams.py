@@ -5,10 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from gridiron.operators import receiving, teams
 from gridiron.plans.inputs import PlayData
-from helpers import assert_same
+from helpers import assert_same, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +22,7 @@ def test_drives_partition_the_plays(data):
         F.round(F.sum("epa_total"), 6).alias("epa"))
     from_plays = data.scored.groupBy("season", "game_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum(F.coalesce("points_scored", F.lit(0))).alias("points"),
+        F.sum(F.col("points_scored") * F.col("next_possession")).alias("points"),
         F.round(F.sum(F.coalesce("epa", F.lit(0.0))), 6).alias("epa"))
     assert_same(per_game, from_plays.toPandas())
     assert drives.count() == drives.select("season", "game_id", "drive_id").distinct().count()
