@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm import (contamination, main_text, packing, quality, repeated_passages, shingle_join,
+from gridiron.llm import (contamination, divergence, main_text, packing, quality, repeated_passages, shingle_join,
                           token_files, toxicity, vector_join, warc)
 
 
@@ -79,3 +79,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of all pages."""
     return main_text.main_texts(_table(spark, folder, "pages"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the word use of all sources, language by language."""
+    return divergence.source_divergence(_table(spark, folder, "documents"), least_docs=3, top=200)
