@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.llm import (contamination, divergence, main_text, packing, quality, repeated_passages, shingle_join,
-                          token_files, toxicity, vector_join, warc)
+from gridiron.llm import (contamination, context_mixing, divergence, main_text, packing, quality, repeated_passages,
+                          shingle_join, token_files, toxicity, vector_join, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the word use of all sources, language by language."""
     return divergence.source_divergence(_table(spark, folder, "documents"), least_docs=3, top=200)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score how probable all documents are, by a model of those of six sevenths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return (context_mixing.text_scores(_table(spark, folder, "documents"), ~held_out)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"))
