@@ -39,8 +39,8 @@ BITS, CONTEXTS = 10, 3
 GROUPS = 1 << BITS
 #: One in so many training texts teaches the weights instead of the tables.
 FOLD = 16
-#: Entries of a table that one task adds up.
-BLOCK = 1 << 24
+#: Entries of a table that are added up at once.
+BLOCK = 1 << 20
 #: Votes are stored in sixteenths; a context counts as much as this many tokens of the whole corpus on top.
 SCALE, PRIOR = 16, 2.0
 
@@ -149,9 +149,9 @@ def _portion(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     ids, train, lengths, sizes, tokens = (np.concatenate(x) for x in zip(*held))
     words, at = np.unique(tokens, return_inverse=True)
     n = np.bincount(at[np.repeat(train, lengths)], minlength=len(words))
-    raw = [ids.astype(np.int64), train, lengths.astype(np.int64), sizes.astype(np.int64), at.astype(np.uint32)]
+    raw = [x.tobytes() for x in (ids.astype(np.int64), train, lengths.astype(np.int64), sizes.astype(np.int64))]
     return pa.RecordBatch.from_arrays(
-        [pa.array([uuid.uuid4().int >> 65]), *(pa.array([x.tobytes()], pa.binary()) for x in raw),
+        [pa.array([uuid.uuid4().int >> 65]), *(pa.array([x], pa.binary()) for x in (*raw, _zipped(at.astype(np.uint32)))),
          pa.array([words.view(np.int64)], pa.list_(pa.int64())), pa.array([n], pa.list_(pa.int64()))],
         names=[c.split()[0] for c in _ENCODED.split(", ")])
 
@@ -162,7 +162,8 @@ class Portion:
     def __init__(self, batch: pa.RecordBatch, row: int, rows: int):
         read = lambda name, kind: np.frombuffer(batch.column(name)[row].as_py(), dtype=kind)
         self.ids, self.train = read("doc_ids", np.int64), read("train", bool)
-        self.lengths, self.sizes, self.at = read("lengths", np.int64), read("sizes", np.int64), read("at", np.uint32)
+        self.lengths, self.sizes = read("lengths", np.int64), read("sizes", np.int64)
+        self.at = _unzipped(batch.column("at")[row].as_py(), int(self.lengths.sum()))
         self.words = batch.column("words")[row].values.to_numpy().view(np.uint64)
         self.first = np.cumsum(self.lengths) - self.lengths
         self.fold = self.train & (mix(self.ids.view(np.uint64)) % np.uint64(FOLD) == 0)
@@ -180,8 +181,8 @@ class Portion:
 
 # ---------------------------------------------------------------- tables of contexts
 
-def context_tables(portions: DataFrame, shares: Shares) -> dict[tuple[int, int], str]:
-    """Count the groups after each context in the training texts; store the votes and return the file of each block."""
+def context_tables(portions: DataFrame, shares: Shares) -> dict[int, str]:
+    """Count the groups after each context in the training texts; store the votes and return the file of each context."""
     folder, rows = new_folder(portions.sparkSession, "context_tables"), shares.rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,28 +200,40 @@ def context_tables(portions: DataFrame, shares: Shares) -> dict[tuple[int, int],
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, total = None, None
+        voted = lambda: pa.RecordBatch.from_pylist([{"context": key[0], "block": key[1], "votes": votes(total.reshape(-1, GROUPS), shares.leaning).tobytes()}])
         for batch in batches:
             for *now, steps, entries, n in zip(*(batch.column(c).to_pylist() for c in ("context", "block", "steps", "entries", "n"))):
                 if now != key:
                     if key:
-                        yield stored(key, total)
+                        yield voted()
                     key, total = now, np.zeros(min(BLOCK, rows * GROUPS), dtype=np.uint32)
                 total[np.cumsum(_unzipped(steps, entries))] += _unzipped(n, entries)
         if key:
-            yield stored(key, total)
+            yield voted()
 
-    def stored(key: list[int], total: np.ndarray) -> pa.RecordBatch:
-        name = f"{folder}/{uuid.uuid4().hex}"
-        files, path = file_system(name)
-        with files.open_output_stream(path) as out:
-            for a in range(0, len(total), GROUPS * 1024):
-                out.write(votes(total[a:a + GROUPS * 1024].reshape(-1, GROUPS), shares.leaning).tobytes())
-        return pa.RecordBatch.from_pylist([{"context": key[0], "block": key[1], "file": name}])
-
-    found = stage(portions.mapInArrow(count, "context long, block long, steps binary, entries long, n binary")
-                  .repartition("context", "block").sortWithinPartitions("context", "block")
-                  .mapInArrow(add, "context long, block long, file string"), "context_table_files")
-    return {(r.context, r.block): r.file for r in found.collect()}  # a row per sixteen million entries
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of a context one after another; those without votes are zeros."""
+        out = context = None
+        for batch in batches:
+            for now, block, data in zip(*(batch.column(c).to_pylist() for c in ("context", "block", "votes"))):
+                if now != context:
+                    context, done, name = now, 0, f"{folder}/{uuid.uuid4().hex}"
+                    if out:
+                        out.close()
+                    files, path = file_system(name)
+                    out = files.open_output_stream(path)
+                    yield pa.RecordBatch.from_pylist([{"context": context, "file": name}])
+                out.write(bytes(block * BLOCK - done) + data)
+                done = block * BLOCK + len(data)
+        if out:
+            out.close()
+
+    blocks = (portions.mapInArrow(count, "context long, block long, steps binary, entries long, n binary")
+              .repartition("context", "block").sortWithinPartitions("context", "block")
+              .mapInArrow(add, "context long, block long, votes binary"))
+    found = stage(blocks.repartition("context").sortWithinPartitions("context", "block")
+                  .mapInArrow(write, "context long, file string"), "context_table_files")
+    return {r.context: r.file for r in found.collect()}
 
 
 def _zipped(numbers: np.ndarray) -> bytes:
@@ -240,22 +253,20 @@ def votes(groups: np.ndarray, leaning: np.ndarray) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=1)
-def _tables(files: tuple[tuple[tuple[int, int], str], ...], entries: int) -> list[np.ndarray]:
+def _tables(files: tuple[tuple[int, str], ...], entries: int) -> list[np.ndarray]:
     """The votes of each context, which a Python worker keeps for its next tasks.
 
-    A single local file is memory-mapped, so all workers of a machine share it.
+    Local files are memory-mapped, so all workers of a machine share them.
     """
-    found = []
-    for context in range(CONTEXTS):
-        blocks = {block: file_system(name) for (of, block), name in files if of == context}
-        if entries <= BLOCK and blocks and blocks[0][0].type_name == "local":
-            found.append(np.memmap(blocks[0][1], dtype=np.int8, mode="r"))
-            continue
-        found.append(np.zeros(entries, dtype=np.int8))
-        for block, (system, path) in blocks.items():
+    found = [np.zeros(entries, dtype=np.int8) for _ in range(CONTEXTS)]
+    for context, name in files:
+        system, path = file_system(name)
+        if system.type_name == "local":
+            votes = np.memmap(path, dtype=np.int8, mode="r")
+        else:
             with system.open_input_file(path) as source:
-                part = np.frombuffer(source.read(), dtype=np.int8)
-            found[-1][block * BLOCK:block * BLOCK + len(part)] = part
+                votes = np.frombuffer(source.read(), dtype=np.int8)
+        found[context] = votes if len(votes) == entries else np.concatenate([votes, found[context][len(votes):]])
     return found
 
 
@@ -307,7 +318,7 @@ def _read_texts(part: Portion, docs: np.ndarray, mixer: Mixer, own: bool, votes:
     return total
 
 
-def _fitted(portions: DataFrame, shares: Shares, tables: dict[tuple[int, int], str]) -> tuple[np.ndarray, np.ndarray]:
+def _fitted(portions: DataFrame, shares: Shares, tables: dict[int, str]) -> tuple[np.ndarray, np.ndarray]:
     """Starting weights: each task's, learnt from its texts outside the tables, averaged by what they have seen."""
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = Mixer(1, *_UNTAUGHT)
@@ -329,7 +340,7 @@ def _fitted(portions: DataFrame, shares: Shares, tables: dict[tuple[int, int], s
 _UNTAUGHT = np.full((BITS, CONTEXTS), 0.3), np.full((BITS, CONTEXTS), 50.0)
 
 
-def _scored(batches: Iterator[pa.RecordBatch], shares: Shares, tables: dict[tuple[int, int], str],
+def _scored(batches: Iterator[pa.RecordBatch], shares: Shares, tables: dict[int, str],
             weights: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     every = int(shares.tokens.sum())
     below = every + int(shares.words.sum()) + 1

@@ -1,8 +1,8 @@
 """Finding which keys of a document (fingerprints of word sequences) other documents hold too.
 
 Shuffling a row per key would cost several times the text itself. Instead every task
-packs the keys of a slice of documents (some megabytes of text) by key range, so that the
-shuffle moves a few large binary rows, and the keys of one range meet in one task.
+packs the keys of a slice of documents (a megabyte of text) by key range, so that the
+shuffle moves a few large binary rows, at most one per key, and the keys of one range meet in one task.
 A key that several documents of a slice hold is settled there and then, and travels
 once per slice only. So a key that half of all documents hold costs its task one entry
 per slice of text, not one per document.
@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,9 @@ def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray,
     """Per document (doc_id, text) the keys that at least one other document holds.
 
     ``keys_of`` gives the keys (64-bit) of a slice of documents and the document number
-    of each; repeats do no harm. Returns rows of doc_id and ``keys``, packed little-endian
-    unsigned 64-bit integers; a document may have several rows, each key once, and none
-    without recurring keys. With ``later``, only the keys that a document with a smaller id holds.
+    of each; repeats do no harm. Returns a row of doc_id and ``key`` for each of them, so the
+    number of rows follows from the texts alone. With ``later``, only the keys that a document
+    with a smaller id holds.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -56,7 +57,7 @@ def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray,
             for k, d, known in zip(*(batch.column(c).to_pylist() for c in ("keys", "docs", "known"))):
                 k, d = np.frombuffer(k, dtype=np.uint64), np.frombuffer(d, dtype=np.int64)
                 if known:
-                    yield _by_document(k, d)
+                    yield _rows(k, d)
                 else:
                     keys.append(k)
                     ids.append(d)
@@ -64,9 +65,9 @@ def recurring_keys(docs: DataFrame, keys_of: Callable[[Words], tuple[np.ndarray,
             keys, ids, same = _sorted(np.concatenate(keys), np.concatenate(ids), distinct=later, later=later)
             if not later:
                 same &= ids != _SETTLED
-            yield _by_document(keys[same], ids[same])
+            yield _rows(keys[same], ids[same])
 
-    return docs.mapInArrow(send, _PACKED).repartition("part").mapInArrow(meet, "doc_id long, keys binary")
+    return docs.mapInArrow(send, _PACKED).repartition("part").mapInArrow(meet, "doc_id long, key long")
 
 
 def _sorted(keys: np.ndarray, ids: np.ndarray, distinct: bool = True,
@@ -100,23 +101,16 @@ def _packed(keys: np.ndarray, ids: np.ndarray, parts: int, known: bool, by_docum
         "known": pa.array(np.full(len(there), known))})
 
 
-def _by_document(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """A row for each document with its keys."""
-    order = np.argsort(ids, kind="stable")
-    keys, ids = np.ascontiguousarray(keys[order]), ids[order]
-    there, start = np.unique(ids, return_index=True)
-    ends = np.append(start, len(ids)).astype(np.int32) * 8
-    data = pa.Array.from_buffers(pa.binary(), len(there), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(keys.tobytes())])
-    return pa.RecordBatch.from_arrays([pa.array(there, pa.int64()), data], names=["doc_id", "keys"])
+def _rows(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.view(np.int64))], names=["doc_id", "key"])
 
 
-def gathered(found: DataFrame) -> DataFrame:
-    """One row per document of what ``recurring_keys`` returns, with a list of its packed keys."""
-    return found.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+def gathered(found: DataFrame, name: str = "keys") -> DataFrame:
+    """One row per document of what ``recurring_keys`` returns, with a list of its keys."""
+    return found.groupBy("doc_id").agg(F.collect_list("key").alias(name))
 
 
-def unpack(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Of a column of packed lists (null for none): all keys, and the row of each."""
-    flat = keys.flatten()
-    lengths = np.array([sum(len(k) for k in row) // 8 if row else 0 for row in keys.to_pylist()], dtype=np.int64)
-    return (np.frombuffer(b"".join(flat.to_pylist()), dtype=np.uint64), np.repeat(np.arange(len(keys)), lengths))
+def listed(keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Of a column of lists of keys (null for none): all keys, and the row of each."""
+    lengths = pc.fill_null(pc.list_value_length(keys), 0).to_numpy(zero_copy_only=False)
+    return keys.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.repeat(np.arange(len(keys)), lengths)

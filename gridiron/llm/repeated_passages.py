@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridiron.llm.recurring import gathered, recurring_keys, unpack
+from gridiron.llm.recurring import gathered, listed, recurring_keys
 from gridiron.llm.tables import texts
 from gridiron.llm.tokenization import spread
 from gridiron.llm.words import Words, mix, slices, split
@@ -65,25 +65,20 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     common = common_anchors(anchors)
     found = (passages(docs, gathered(anchors).join(copies, "doc_id", "left_anti"), common, size)
              .repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-             .mapInArrow(lambda b: _located(b, size), "doc_id long, keys binary")
-             .withColumn("prints", F.lit(None).cast("binary")))
+             .mapInArrow(lambda b: _located(b, size), "doc_id long, key long")
+             .withColumn("print", F.lit(None).cast("long")))
     if len(common):
         later = recurring_keys(docs, lambda words: _common_windows(words, size, common), later=True)
-        found = found.union(later.select("doc_id", F.lit(None).cast("binary"), "keys"))
+        found = found.union(later.select("doc_id", F.lit(None).cast("long"), "key"))
     found = (stage(found, "repeated_windows").groupBy("doc_id")
-             .agg(F.collect_list("keys").alias("keys"), F.collect_list("prints").alias("prints")))
+             .agg(F.collect_list("key").alias("keys"), F.collect_list("print").alias("prints")))
     return (docs.join(found.join(copies, "doc_id", "full"), "doc_id", "left")
             .mapInArrow(lambda b: _kept(b, size), "doc_id long, text string, n_words long, n_removed long"))
 
 
 def common_anchors(anchors: DataFrame) -> np.ndarray:
-    """The anchors that more than COMMON documents hold, of rows of doc_id and packed ``keys``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column("keys").to_pylist()), dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(keys, return_counts=True)], names=["anchor", "n"])
-
-    counts = anchors.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    """The anchors that more than COMMON documents hold, of rows of doc_id and ``key``."""
+    counts = anchors.groupBy(F.col("key").alias("anchor")).agg(F.count(F.lit(1)).alias("n"))
     most = counts.filter(F.col("n") > COMMON).orderBy(F.desc("n"), "anchor").limit(COMMON_ANCHORS)
     return most.select("anchor").toArrow().column("anchor").to_numpy().view(np.uint64)
 
@@ -142,7 +137,7 @@ def _passages(batches: Iterator[pa.RecordBatch], size: int, common: np.ndarray)
         for part in slices(batch):
             words = split(part.column("text"))
             anchor, doc, a, b = _anchors(words, size)
-            keys, row = unpack(part.column("keys"))
+            keys, row = listed(part.column("keys"))
             there = np.isin(mix(anchor + mix(doc)), mix(keys + mix(row))) & ~np.isin(anchor, common)
             anchor, doc, a, b = anchor[there], doc[there], a[there], b[there]
             raw = words.data.tobytes()
@@ -175,7 +170,7 @@ def _located(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 def _occurrences(table: pa.Table, size: int) -> pa.RecordBatch:
-    """Windows that also start in an earlier document, as packed 64-bit word positions by document.
+    """Windows that also start in an earlier document: its id and the place of their first word.
 
     A passage with a negative start is there to be compared with only.
     """
@@ -199,29 +194,25 @@ def _occurrences(table: pa.Table, size: int) -> pa.RecordBatch:
     for x, doc in zip(at.tolist(), ids[passage[one]].tolist()):
         automaton.add_word(text[x:x + size], doc)
     if not len(automaton):
-        return pa.RecordBatch.from_pydict({"doc_id": pa.array([], pa.int64()), "keys": pa.array([], pa.binary())})
+        return pa.RecordBatch.from_pydict({"doc_id": pa.array([], pa.int64()), "key": pa.array([], pa.int64())})
     automaton.make_automaton()
     end, earliest = np.array(list(automaton.iter(text)), dtype=np.int64).T
     row = np.searchsorted(begin, end, side="right") - 1
     later = (earliest < ids[row]) & (start[row] >= 0)
     row, end = row[later], end[later]
     position = start[row] + end - size + 1 - begin[row]
-    order = np.argsort(ids[row], kind="stable")
-    docs, position = ids[row][order], position[order]
-    there, begin = np.unique(docs, return_index=True)
-    packed = [position[a:b].tobytes() for a, b in zip(begin, np.append(begin, len(docs))[1:])]
-    return pa.RecordBatch.from_pydict({"doc_id": pa.array(there, pa.int64()), "keys": pa.array(packed, pa.binary())})
+    return pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(position)], names=["doc_id", "key"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             words = split(part.column("text"))
-            window, row = unpack(part.column("keys"))
+            window, row = listed(part.column("keys"))
             counts = words.counts()
             gone = np.zeros(len(words.starts), dtype=bool)
             at = words.first[row] + window.astype(np.int64)
-            prints, row = unpack(part.column("prints"))
+            prints, row = listed(part.column("prints"))
             if len(prints):
                 own, first = words.sequences(words.hashes(), size)
                 doc = np.repeat(np.arange(len(counts)), np.diff(first))

@@ -74,7 +74,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = sets.filter("n > 0").groupBy("n", "low", "s1", "s2").agg(F.min("doc_id").alias("doc_id"))
 
     low = recurring_keys(docs, lambda words: _low(words, size))
-    shared = low.groupBy("doc_id").agg(F.sum(F.length("keys") / 8).cast("long").alias("shared"))
+    shared = low.groupBy("doc_id").agg(F.count(F.lit(1)).alias("shared"))
     most = F.floor(F.col("n") * (100 - percent) / 100)  # shingles that a linked document may have to itself
     alive = (same.join(shared, "doc_id", "left")
              .filter(F.col("low") - F.coalesce("shared", F.lit(0)) <= most).select("doc_id"))

@@ -95,7 +95,7 @@ def test_passages_in_small_portions_are_the_same():
         repeated_passages.PORTION, old = portion, repeated_passages.PORTION
         try:
             out = repeated_passages._located(iter([rows.slice(k, 20) for k in range(0, 300, 20)]), 13)
-            return {(r["doc_id"], int(x)) for b in out for r in b.to_pylist() for x in np.frombuffer(r["keys"], np.int64)}
+            return {(r["doc_id"], r["key"]) for b in out for r in b.to_pylist()}
         finally:
             repeated_passages.PORTION = old
 
