@@ -115,7 +115,6 @@ def defender_seasons(charted: DataFrame) -> DataFrame:
     agg = roles.groupBy(*KEY).agg(
         F.count_if(_in(COVERAGE)).cast("long").alias("_coverage_plays"),
         F.count_if(_in(TACKLE)).cast("long").alias("_tackle_plays"),
-        F.count_if(_in(BALL)).cast("long").alias("_ball_plays"),
         _role_count(COVERAGE).alias("targets"),
         _role_total(COVERAGE, "complete").alias("receptions_allowed"),
         _role_total(COVERAGE, "yards_gained").alias("yards_allowed"),
@@ -159,8 +158,11 @@ def tackling(defenders: DataFrame) -> DataFrame:
     return defenders.filter(F.col("_tackle_plays") > 0).select(*KEY, *TACKLING_COLUMNS)
 
 
-def ball_production(defenders: DataFrame) -> DataFrame:
-    return defenders.filter(F.col("_ball_plays") > 0).select(*KEY, *BALL_COLUMNS)
+def ball_production(standard: DataFrame) -> DataFrame:
+    """Interceptions and breakups per defender-season, which the play stats alone credit."""
+    plays = standard.filter("primary_pass_defender_id is not null").withColumnRenamed("primary_pass_defender_id", "player_id")
+    return plays.groupBy(*KEY).agg(F.count_if(F.col("interception") == 1).cast("long").alias("interceptions"),
+                                   F.count_if(F.col("pass_breakup") == 1).cast("long").alias("pass_breakups"))
 
 
 def with_snap_counts(defenders: DataFrame, first_parts: DataFrame) -> DataFrame:

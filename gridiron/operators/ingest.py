@@ -42,15 +42,15 @@ def utc_time(column: str) -> Column:
     return F.concat(F.col(column).cast("timestamp_ntz").cast("string"), F.lit("+00:00")).cast("timestamp")
 
 
-def ingest_plays(raw: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS) -> DataFrame:
-    """Weeks ``weeks`` only, one row per play id: the latest delivery.
+def ingest_plays(raw: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS, first: bool = False) -> DataFrame:
+    """Weeks ``weeks`` only, one row per play id: the latest delivery, or the ``first``.
 
     A ``row_number() = 1`` filter over the play id lets Spark cut each
     partition to its best row before the shuffle (window group limit), so
     repeats cost almost nothing on the wire.
     """
     kept = raw.filter(F.col("week").between(*weeks))
-    latest = Window.partitionBy("id").orderBy(F.col("landed_at").desc())
+    latest = Window.partitionBy("id").orderBy(F.asc("landed_at") if first else F.desc("landed_at"))
     ranked = kept.withColumn("_delivery", F.row_number().over(latest)).filter("_delivery = 1")
     out = [F.col(old).alias(new) for old, new in PLAY_COLUMNS]
     out[-1] = utc_time("landed_at").alias("landed_at")

@@ -3,7 +3,7 @@
 * ``fit_expected_points`` fits the four coefficients of the linear EP model
   by exact least squares.  One grouped aggregate per season collects the
   sufficient statistics (the 4x4 cross-product matrix and the 4-vector of
-  feature-label products); each season's tiny system is then solved in a
+  feature-label products); the tiny systems are then solved in a
   grouped pandas function.  One pass over the plays, whatever their number,
   and only 14 numbers per season ever meet Python.
 * ``completion_over_expected`` and ``rush_over_expected`` fit Spark ML
@@ -77,20 +77,23 @@ def drive_points(standard: DataFrame) -> DataFrame:
 
 
 def fit_expected_points(standard: DataFrame, label: str, pooled: bool = False) -> DataFrame:
-    """Least-squares EP coefficients per season (or pooled) for ``label``.
+    """Least-squares EP coefficients per season for ``label``.
 
     Features are those of the EP model: the down clamped to 1..4,
     ln(1 + distance) with distance raised to at least 0, and
     (100 - yardline)/100 with the yardline clamped to 0..100.  Plays with a
     down outside 1..4 or a null feature or label are left out.
+
+    With ``pooled``, all seasons share the three slopes and each keeps an
+    intercept of its own.  Coefficients that the plays don't determine (a season
+    whose plays all look alike) are null.
     """
     rows = standard.filter(F.col("down").between(1, 4)
                            & F.col("distance").isNotNull() & F.col("yardline_100").isNotNull()
                            & F.col(label).isNotNull())
     d, k, y = ep_features("down", "distance", "yardline_100")
     xs = [F.lit(1.0), d, k, y]
-    group = F.lit(None).cast("int") if pooled else F.col("season")
-    feats = rows.select(group.alias("season"), *[x.alias(f"f{i}") for i, x in enumerate(xs)],
+    feats = rows.select("season", *[x.alias(f"f{i}") for i, x in enumerate(xs)],
                         F.col(label).cast("double").alias("label"))
     sums = [F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"x{i}{j}")
             for i in range(4) for j in range(i, 4)]
@@ -99,19 +102,49 @@ def fit_expected_points(standard: DataFrame, label: str, pooled: bool = False) -
 
     # Defined here so it travels to the Python workers by value.
     def solve(group: pd.DataFrame) -> pd.DataFrame:
-        row = group.iloc[0]
-        xtx = np.array([[row[f"x{min(i, j)}{max(i, j)}"] for j in range(4)] for i in range(4)],
-                       dtype=float)
-        xty = np.array([row[f"y{i}"] for i in range(4)], dtype=float)
-        beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-        season = None if pd.isna(row["season"]) else int(row["season"])
-        return pd.DataFrame([[season, *beta.tolist(), int(row["n"])]],
-                            columns=["season", "b0", "b1", "b2", "b3", "n"])
+        # Unknowns: an intercept per season of the group, then the three slopes.
+        n = len(group)
+        xtx, xty = np.zeros((n + 3, n + 3)), np.zeros(n + 3)
+        for s, row in enumerate(group.to_dict("records")):
+            at = [s, n, n + 1, n + 2]
+            for i in range(4):
+                xty[at[i]] += row[f"y{i}"]
+                for j in range(4):
+                    xtx[at[i], at[j]] += row[f"x{min(i, j)}{max(i, j)}"]
+        scale = np.sqrt(np.diag(xtx).clip(1e-300))
+        known = np.linalg.matrix_rank(xtx / np.outer(scale, scale), tol=1e-9) == n + 3
+        beta = np.linalg.solve(xtx, xty) if known else np.full(n + 3, np.nan)
+        return pd.DataFrame({"season": group["season"].astype("Int32"), "b0": beta[:n], "b1": beta[n],
+                             "b2": beta[n + 1], "b3": beta[n + 2], "n": group["n"]}).replace({np.nan: None})
+
+    # One row per season: a pooled fit gathers these few rows in one group.
+    return stats.groupBy(*([] if pooled else ["season"])).applyInPandas(solve, FIT_SCHEMA)
+
+
+def fitted_epa(scored: DataFrame) -> DataFrame:
+    """EPA of every play by an EP model fitted on the plays of its own season.
+
+    ``scored`` are standard plays under the corrected rules.  The label is the
+    play's ``drive_points``.  A season whose plays don't determine the model has
+    null values.  The coefficients, one row per season, are joined back to the plays.
+    """
+    fit = fit_expected_points(drive_points(scored), "drive_points").drop("n")
+
+    def expected(down: str, distance: str, yardline: str):
+        d, k, y = ep_features(down, distance, yardline)
+        return F.col("b0") + F.col("b1") * d + F.col("b2") * k + F.col("b3") * y
 
-    return stats.groupBy("season").applyInPandas(solve, FIT_SCHEMA)
+    before = expected("down", "distance", "yardline_100")
+    after = F.when(F.col("_terminal"), F.when(F.col("b0").isNotNull(), F.lit(0.0))).otherwise(
+        expected("next_down", "next_distance", "next_yardline_100"))
+    return (scored.drop("ep_before", "ep_after", "epa").join(fit, "season", "left")
+            .withColumn("ep_before", before).withColumn("ep_after", after)
+            .withColumn("epa", F.col("next_possession") * (F.coalesce("points_scored", F.lit(0)) + F.col("ep_after"))
+                        - F.col("ep_before"))
+            .drop(*COEFFICIENTS))
 
 
-def _model_inputs(df: DataFrame, features: list[str]) -> tuple[DataFrame, list[str]]:
+def model_inputs(df: DataFrame, features: list[str]) -> tuple[DataFrame, list[str]]:
     """Features as doubles with nulls as 0, plus a known-flag per feature that has nulls."""
     cols, names = [], []
     for f in features:
@@ -133,7 +166,7 @@ def completion_over_expected(charted: DataFrame,
                 .filter(~is_true(F.col("sack") == 1) & F.col("receiver_player_id").isNotNull())
                 .withColumnRenamed("passer_player_id", "player_id")
                 .withColumn("label", F.coalesce(F.col("complete"), F.lit(0)).cast("double")))
-    data, names = _model_inputs(attempts, features)
+    data, names = model_inputs(attempts, features)
     data = stage(data.select(*KEY, "label", *names), "completion_model_input")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
@@ -155,7 +188,7 @@ def rush_over_expected(charted: DataFrame, features: list[str] = RUSH_FEATURES)
     those carries are subtracted from the rusher's yards.
     """
     rows = carries(charted)
-    data, names = _model_inputs(rows, features)
+    data, names = model_inputs(rows, features)
     data = stage(data.select(*KEY, "yards_gained", *names), "rush_model_input")
     known = data.filter(F.col("yards_gained").isNotNull()).withColumn(
         "label", F.col("yards_gained").cast("double"))

@@ -37,3 +37,10 @@ def publish(table: DataFrame, denominators: dict[str, str], team_ids: list[str]
         out.append(c.alias(f.name))
     published = rows.select(*out)
     return published.select(*columns) if columns else published
+
+
+def metrics(table: DataFrame, name: str) -> DataFrame:
+    """The rates of a published table as rows: table_name, season, player_id, team_id, metric, value."""
+    rates = [f.name for f in table.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return (table.unpivot(["season", "player_id", "team_id"], rates, "metric", "value")
+            .select(F.lit(name).alias("table_name"), "season", "player_id", "team_id", "metric", "value"))

@@ -38,8 +38,9 @@ STANDARD_COLUMNS = [
     "ppa_connelly",
 ]
 
-# Carried beside the standard columns for the defender, drive and audit tables.
-EXTRA_COLUMNS = ["drive_id", "drive_number", "play_number", "landed_at",
+# Carried beside the standard columns for the defender, drive, half, conference and audit tables.
+EXTRA_COLUMNS = ["drive_id", "drive_number", "play_number", "period", "offense_conference",
+                 "defense_conference", "landed_at",
                  "primary_pass_defender_id", "pass_breakup", "fumble_forced_id", "tackler_id"]
 
 

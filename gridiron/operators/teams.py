@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.columns import count_where, is_true, mean_where, ratio, total
 from gridiron.operators.charting import CHARTED_STEPS
-from gridiron.operators.sqlchain import sql_with
+from gridiron.operators.sqlchain import chain, sql_with
 from gridiron.operators.standard import CORRECTED_SCORED_STEPS
 
 TEAM_KEY = ["season", "team"]
@@ -102,6 +102,32 @@ def _team_totals(charted: DataFrame, side: str) -> DataFrame:
         ratio("rush_yards", "rush_attempts").alias("yards_per_rush"))
 
 
+def conference_seasons(charted: DataFrame) -> DataFrame:
+    """One row per season and conference: passes and rushes of its offenses and against its defenses.
+
+    Independents (a null conference) are a row too; a game within a conference counts on both sides.
+    """
+    c = F.col
+    plays = charted.filter("is_pass = 1 or is_rush = 1")
+    is_pass, is_rush = c("is_pass") == 1, c("is_rush") == 1
+    success = F.avg(is_true(c("epa") > 0).cast("int"))
+    offense = plays.groupBy("season", c("offense_conference").alias("conference")).agg(
+        F.count_distinct("offense").alias("teams"), F.count_distinct("game_id", "offense").alias("games"),
+        count_where(is_pass).alias("passes"), count_where(is_rush).alias("rushes"),
+        total(F.when(is_pass, c("yards_gained"))).alias("pass_yards"), total(F.when(is_rush, c("yards_gained"))).alias("rush_yards"),
+        total("air_yards").alias("air_yards"), F.avg("epa").alias("epa_per_play"), mean_where(is_pass, "epa").alias("epa_per_pass"),
+        mean_where(is_rush, "epa").alias("epa_per_rush"), success.alias("success_rate"))
+    defense = plays.groupBy(c("season").alias("_s"), c("defense_conference").alias("_c")).agg(
+        count_where(is_pass).alias("passes_faced"), count_where(is_rush).alias("rushes_faced"), total("yards_gained").alias("yards_allowed"),
+        F.avg("epa").alias("epa_per_play_allowed"), success.alias("success_rate_allowed"),
+        count_where(c("sack") == 1).alias("sacks"), count_where(c("interception") == 1).alias("interceptions"))
+    joined = offense.join(defense, (c("season") == c("_s")) & c("conference").eqNullSafe(c("_c")), "full")
+    rates = {f.name for f in joined.schema.fields if f.dataType.typeName() == "double"}
+    return joined.select(F.coalesce("season", "_s").alias("season"), F.coalesce("conference", "_c").alias("conference"),
+                         *[c(x) if x in rates else F.coalesce(x, F.lit(0)).alias(x) for x in joined.columns
+                           if x not in ("season", "conference", "_s", "_c")])
+
+
 def drive_outcomes(scored: DataFrame) -> DataFrame:
     """One row per drive: team, start, plays, yards, how it ended, points and EPA.
 
@@ -194,3 +220,32 @@ JOIN (SELECT *, row_number() OVER (PARTITION BY season, game_id, drive_id
       FROM corrected_scored_plays) l
   ON l.season = a.season AND l.game_id = a.game_id AND l.drive_id = a.drive_id AND l.k = 1
 """)
+
+CONFERENCE_SEASONS_SQL = sql_with(chain(CHARTED_STEPS, [("in_conference", """
+SELECT p.*, i.offense_conference, i.defense_conference FROM charted_plays p JOIN ingested_plays i ON i.play_id = p.play_id
+WHERE p.is_pass = 1 OR p.is_rush = 1
+"""), ("conferences", """
+SELECT season, offense_conference AS conference FROM in_conference UNION SELECT season, defense_conference FROM in_conference
+""")]), """
+SELECT k.season, k.conference, o.* EXCLUDE (season, conference), d.* EXCLUDE (season, conference)
+FROM conferences k
+JOIN (SELECT k.season, k.conference, count(DISTINCT offense) AS teams, count(DISTINCT (game_id, offense)) AS games,
+             count(*) FILTER (WHERE is_pass = 1) AS passes, count(*) FILTER (WHERE is_rush = 1) AS rushes,
+             CAST(coalesce(sum(yards_gained) FILTER (WHERE is_pass = 1), 0) AS BIGINT) AS pass_yards,
+             CAST(coalesce(sum(yards_gained) FILTER (WHERE is_rush = 1), 0) AS BIGINT) AS rush_yards,
+             CAST(coalesce(sum(air_yards), 0) AS BIGINT) AS air_yards, avg(epa) AS epa_per_play,
+             avg(epa) FILTER (WHERE is_pass = 1) AS epa_per_pass, avg(epa) FILTER (WHERE is_rush = 1) AS epa_per_rush,
+             count(*) FILTER (WHERE epa > 0) / nullif(count(play_id), 0) AS success_rate
+      FROM conferences k LEFT JOIN in_conference p
+        ON p.season = k.season AND p.offense_conference IS NOT DISTINCT FROM k.conference
+      GROUP BY k.season, k.conference) o
+  ON o.season = k.season AND o.conference IS NOT DISTINCT FROM k.conference
+JOIN (SELECT k.season, k.conference, count(*) FILTER (WHERE is_pass = 1) AS passes_faced,
+             count(*) FILTER (WHERE is_rush = 1) AS rushes_faced, CAST(coalesce(sum(yards_gained), 0) AS BIGINT) AS yards_allowed,
+             avg(epa) AS epa_per_play_allowed, count(*) FILTER (WHERE epa > 0) / nullif(count(play_id), 0) AS success_rate_allowed,
+             count(*) FILTER (WHERE sack = 1) AS sacks, count(*) FILTER (WHERE interception = 1) AS interceptions
+      FROM conferences k LEFT JOIN in_conference p
+        ON p.season = k.season AND p.defense_conference IS NOT DISTINCT FROM k.conference
+      GROUP BY k.season, k.conference) d
+  ON d.season = k.season AND d.conference IS NOT DISTINCT FROM k.conference
+""")

@@ -33,8 +33,7 @@ def tackling(spark: SparkSession, root: str) -> DataFrame:
 
 def ball_production(spark: SparkSession, root: str) -> DataFrame:
     """Interceptions and pass breakups credited in the play stats."""
-    _, d = _defenders(spark, root)
-    return defense.ball_production(d)
+    return defense.ball_production(PlayData(spark, root).standard)
 
 
 def defense_epa_saved(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from gridiron.plans.inputs import PlayData
 
 def fit_expected_points(spark: SparkSession, root: str, label: str = "drive_points",
                         pooled: bool = False) -> DataFrame:
-    """EP coefficients per season (or pooled) by least squares on ``label``.
+    """EP coefficients per season by least squares on ``label``; pooled seasons share their slopes.
 
     The default label is the points the play's drive brought its offense, under
     the corrected rules; any numeric standard-play column may be named.
@@ -21,6 +21,12 @@ def fit_expected_points(spark: SparkSession, root: str, label: str = "drive_poin
     return models.fit_expected_points(standard, label, pooled)
 
 
+def fitted_epa(spark: SparkSession, root: str) -> DataFrame:
+    """Expected points and EPA of every play by the model of its own season."""
+    plays = PlayData(spark, root, rules="corrected").standard
+    return models.fitted_epa(plays).select("play_id", "season", "ep_before", "ep_after", "epa")
+
+
 def completion_over_expected(spark: SparkSession, root: str,
                              features: list[str] = models.COMPLETION_FEATURES) -> DataFrame:
     """Completion rate over a logistic model's expectation, per passer-season."""

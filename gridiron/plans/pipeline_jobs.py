@@ -100,6 +100,31 @@ def write_player_csv(spark: SparkSession, root: str, out: str | None = None) ->
     return reduce(DataFrame.unionByName, counts)
 
 
+def publish_player_tables(spark: SparkSession, root: str, team_ids: list[str] | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Publish all four player tables with rates rounded to 4 decimals; list what was published.
+
+    Each table is written as one CSV per season with a row per player-season, nulls left blank,
+    and read back for the listing: one row per table, player-season and rate.  ``team_ids`` keeps
+    only players whose roster team is listed.
+    """
+    path = out or sinks.output_path(spark, "published_tables")
+    data = PlayData(spark, root).stage_charted()
+    charted = data.charted
+    defenders = defense.defender_seasons(charted).filter("_coverage_plays > 0 or _tackle_plays > 0")
+    columns = {
+        "passing": (passing.passer_seasons(charted), passing.EFFICIENCY_COLUMNS),
+        "rushing": (rushing.rusher_seasons(charted), [*rushing.VOLUME_COLUMNS[2:], *rushing.EPA_COLUMNS]),
+        "receiving": (receiving.receiver_seasons(charted), [*receiving.VOLUME_COLUMNS, *receiving.EPA_DEPTH_COLUMNS]),
+        "defense": (defenders, [*defense.COVERAGE_COLUMNS, *defense.TACKLING_COLUMNS]),
+    }
+    teams = data.stints.select(*KEY, "team_id")
+    tables = {name: publish.publish(table.select(*KEY, *own).join(teams, KEY, "left"), {}, team_ids, [*KEY, "team_id", *own])
+              for name, (table, own) in columns.items()}
+    stored = write_tables_csv(data, tables, path)
+    return reduce(DataFrame.unionByName, [publish.metrics(table, name) for name, table in stored.items()])
+
+
 def store_scored_plays(data: PlayData, path: str) -> DataFrame:
     """Write scored standard plays partitioned by season; return the stored table."""
     sinks.write_partitioned_parquet(data.scored, path)

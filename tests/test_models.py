@@ -75,10 +75,35 @@ def test_drive_points_total_each_drive(data):
     assert (got["drive_points"].to_numpy() == want.to_numpy()).all()
 
 
-def test_pooled_fit_has_one_row(data):
+def test_pooled_fit_shares_slopes_between_seasons(data):
     standard = models.drive_points(data.standard)
-    got = models.fit_expected_points(standard, "drive_points", pooled=True).collect()
-    assert len(got) == 1 and got[0]["season"] is None and got[0]["n"] > 0
+    got = models.fit_expected_points(standard, "drive_points", pooled=True).toPandas().sort_values("season")
+    d, k, y = ep_features("down", "distance", "yardline_100")
+    rows = (standard.filter("down between 1 and 4 and distance is not null and yardline_100 is not null")
+            .select("season", d.alias("d"), k.alias("k"), y.alias("y"), "drive_points").toPandas())
+    seasons = sorted(rows["season"].unique())
+    x = np.column_stack([*(rows["season"] == s for s in seasons), rows["d"], rows["k"], rows["y"]]).astype(float)
+    want = np.linalg.lstsq(x, rows["drive_points"].to_numpy(float), rcond=None)[0]
+    assert got["season"].tolist() == seasons and got["n"].tolist() == rows.groupby("season").size().tolist()
+    assert np.allclose(got["b0"], want[:-3], atol=1e-7)
+    assert np.allclose(got[["b1", "b2", "b3"]], want[-3:], atol=1e-7)
+
+
+def test_fitted_epa_uses_only_the_plays_own_season(data, spark):
+    scored = PlayData(spark, data.root, rules="corrected").scored.filter("season in (2020, 2021)").cache()
+    got = models.fitted_epa(scored).select("play_id", "season", "ep_before", "ep_after", "epa").toPandas().set_index("play_id")
+    alone = models.fitted_epa(scored.filter("season = 2021")).toPandas().set_index("play_id")
+    assert len(got) == scored.count()
+    assert np.allclose(got.loc[alone.index, "epa"].astype(float), alone["epa"].astype(float), atol=1e-9)
+    # Two plays can't determine four coefficients: that season has no values, the other keeps its own.
+    few = scored.filter("season = 2021").unionByName(scored.filter("season = 2020").orderBy("play_id").limit(2))
+    sparse = models.fitted_epa(few).toPandas()
+    assert sparse.loc[sparse["season"] == 2020, ["ep_before", "ep_after", "epa"]].isna().all(axis=None)
+    assert np.allclose(sparse[sparse["season"] == 2021].set_index("play_id").loc[alone.index, "epa"].astype(float), alone["epa"].astype(float))
+    fit = models.fit_expected_points(models.drive_points(scored), "drive_points").filter("season = 2021").first()
+    play = scored.filter("season = 2021 and down = 2 and distance = 10 and yardline_100 = 50").first()
+    if play is not None:
+        assert got.loc[play.play_id, "ep_before"] == pytest.approx(fit.b0 + 2 * fit.b1 + np.log(11) * fit.b2 + 0.5 * fit.b3)
 
 
 def test_completion_over_expected_matches_newton_fit(data):
