@@ -10,6 +10,8 @@ one of the m + 1 smallest must be present. Candidates are verified by exact cont
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ from gridiron.sources.sinks import stage
 BROADCAST_ROWS = 1_000_000
 
 
+#: Characters of scripts that are written without spaces.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def shingle_list(words: Column, size: int) -> Column:
     """Fingerprints of all runs of ``size`` words; an empty list for fewer words."""
     runs = F.transform(F.sequence(F.lit(0), F.size(words) - size),
@@ -28,9 +34,15 @@ def shingle_list(words: Column, size: int) -> Column:
 
 
 def _shingled(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """``key`` and ``found``: the shingles of lower-case words, where a word is a run of letters, marks and digits."""
-    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return rows.select(key, words.alias("words")).select(key, shingle_list(F.col("words"), size).alias("found"))
+    """``key`` and ``found``: the shingles of lower-case words."""
+    return _worded(rows, key).select(key, shingle_list(F.col("words"), size).alias("found"))
+
+
+def _worded(rows: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``words``: runs of letters, marks and digits; in scripts without spaces each character is a word."""
+    text = F.lower("text")
+    apart = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    return rows.select(key, F.array_remove(F.split(apart, r"[^\p{L}\p{M}\p{N}]+"), "").alias("words"))
 
 
 def _one_by_one(rows: DataFrame, key: str, found: Column | str = "found") -> DataFrame:
@@ -50,11 +62,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, percent:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it contains.
 
     Returns doc_id, item_id and containment, the share of the item's distinct shingles that
-    the document holds. Case, punctuation and line breaks don't matter. Null or empty texts and
-    items of fewer than ``size`` words match nothing; repeated rows count once; rows without
+    the document holds. Case, punctuation and line breaks don't matter. Items of fewer than ``size``
+    words are found as a whole. Texts without words match nothing; repeated rows count once; rows without
     an id are left out; items with equal texts are found each.
     """
     docs = texts(docs)
+    short = _worded(texts(benchmark, key="item_id"), "item_id").withColumn("n", F.size("words")).filter(F.col("n").between(1, size - 1))
+    lengths = [r.n for r in short.select("n").distinct().orderBy("n").collect()]  # under ``size``
+    return reduce(DataFrame.union, [_short_items(docs, short, n) for n in lengths], _long_items(docs, benchmark, size, percent))
+
+
+def _short_items(docs: DataFrame, short: DataFrame, n: int) -> DataFrame:
+    """Documents that hold all ``n`` words of an item in a row."""
+    items = stage(short.filter(F.col("n") == n).select("item_id", F.get(shingle_list(F.col("words"), n), F.lit(0)).alias("shingle"))
+                  .distinct(), "short_benchmark_items")
+    found = _joined(_one_by_one(_shingled(docs, "doc_id", n), "doc_id"), items, items.count())
+    return found.select("doc_id", "item_id", F.lit(1.0).alias("containment")).distinct()
+
+
+def _long_items(docs: DataFrame, benchmark: DataFrame, size: int, percent: int) -> DataFrame:
     items = (_one_by_one(_shingled(texts(benchmark, key="item_id"), "item_id", size), "item_id").groupBy("item_id")
              .agg(F.sort_array(F.collect_set("shingle")).alias("found")).withColumn("n", F.size("found")))
     partition = F.pow(2, F.ceil(F.log2("n")))  # the largest size in the item's partition

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,14 +39,15 @@ _BLOCK = frozenset("address article aside blockquote body center dd details dial
                    "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select "
                    "summary table tbody td tfoot th thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT = frozenset("script style noscript template textarea title iframe svg math object canvas audio video head".split())
+_SILENT = frozenset("script style noscript template textarea title iframe svg object canvas audio video head".split())
 _NOT_CONTENT = frozenset("nav footer aside menu dialog button select option".split())
 _NOT_CONTENT_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments comment-list comments-area consent "
-    "contentinfo cookie cookies cookie-banner cookie-consent cookie-notice disqus disqus_thread footer main-menu main-nav "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent "
+    "contentinfo cookie cookies cookie-banner cookie-consent cookie-notice footer main-menu main-nav "
     "main-navigation masthead menu modal nav nav-menu navbar navigation newsletter notice page-footer pagination popup promo "
     "promotion related related-articles related-posts share share-buttons sidebar site-footer site-header site-nav "
     "site-navigation social social-links sponsor sponsored subscribe toolbar widget widget-area".split())
+_COMMENTS = frozenset("comment comments comment-body comment-content comment-list comments-area comments-section disqus disqus_thread".split())
 _TAG = re.compile(r"<!--(?:.*?-->|.*\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<[!?/][^<>]*(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _UNCLOSED = re.compile(r"<[a-zA-Z][^<>]*")
@@ -56,14 +57,15 @@ _ENDS = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in _SILENT - {
 def blocks(page: str) -> list[tuple[str, int, int, float]]:
     """Text blocks in page order: text with single spaces, place (a key of PLACE), number
     of the parent element, and the share of its characters that are links."""
-    found, stack, text, linked, elements = [], [("", 0, 0)], [], 0, 0
+    found, stack, text, linked, elements = [], [("", 0, 0, 0)], [], 0, 0
+    open_tags, articles = Counter(), Counter()  # articles by the wrapper that they are in
     at, size = 0, len(page)
 
     def close():
         nonlocal text, linked
         if text and (line := " ".join("".join(text).split())):
             parent = next((e for e in reversed(stack) if e[0] in _BLOCK and e[0] not in ("p", "li")), stack[0])
-            found.append((line, stack[-1][1], parent[2], min(linked / len(line), 1.0)))
+            found.append((line, stack[-1][1], parent[2], min(linked / len(line), 1.0), stack[-1][3]))
         text, linked = [], 0
 
     def add(raw: str):
@@ -73,6 +75,10 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         if any(e[0] == "a" for e in stack[-6:]):
             linked += len(piece)
 
+    def end_from(i: int):
+        open_tags.subtract(e[0] for e in stack[i:])
+        del stack[i:]
+
     while at < size:
         tag = _TAG.search(page, at)
         if not tag:
@@ -93,22 +99,29 @@ def blocks(page: str) -> list[tuple[str, int, int, float]]:
         elif name == "br":
             text.append(" ")
         if tag[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if open_tags[name] > 0:
+                end_from(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
         elif name not in _VOID:
             if name in _BLOCK and (name != "li" or stack[-1][0] == "li"):
                 for i in range(len(stack) - 1, max(len(stack) - 8, 0), -1):
                     if stack[i][0] == ("li" if name == "li" else "p"):  # these end where the next block begins
-                        del stack[i:]
+                        end_from(i)
                         break
                     if stack[i][0] in _BLOCK:
                         break
             elements += 1
-            stack.append((name, _place(name, tag[3], stack[-1][1]), elements))
+            outer, place = stack[-1], _place(name, tag[3], stack[-1][1])
+            wrapper = outer[3]
+            if place == WRAPPER and outer[1] != WRAPPER:
+                wrapper = elements
+            elif name == "article" and outer[1] == WRAPPER:
+                articles[wrapper] += 1
+            open_tags[name] += 1
+            stack.append((name, place, elements, wrapper))
     close()
-    return found
+    # Several articles in one wrapper are a list, such as comments or related posts, and not the page's own.
+    return [(line, WRAPPER if place > WRAPPER and articles[wrapper] > 1 else place, parent, links)
+            for line, place, parent, links, wrapper in found]
 
 
 def _place(name: str, attributes: str, outer: int) -> int:
@@ -116,7 +129,10 @@ def _place(name: str, attributes: str, outer: int) -> int:
         return BOILERPLATE
     if name in ("body", "html", "main"):
         return ARTICLE if name == "main" else outer
-    if attributes and any(_NOT_CONTENT_NAMES.intersection("".join(x).lower().split()) for x in _NAMES.findall(attributes)):
+    named = {n for x in _NAMES.findall(attributes) for n in "".join(x).lower().split()} if attributes else set()
+    if named & _COMMENTS:
+        return BOILERPLATE
+    if named & _NOT_CONTENT_NAMES:
         return BOILERPLATE if outer == ARTICLE or name == "article" else WRAPPER
     if name == "article":
         return ARTICLE

@@ -88,7 +88,7 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
             yield (batch.drop_columns(["_rank"]).append_column("sequence_id", pa.array(sequences[at] + key - keys[at]))
                    .append_column("offset", pa.array(offsets[at])))
 
-    ranked = rank_within(pieces, ["length"], [F.col("doc_id"), F.col("piece")], "_rank")
+    ranked = rank_within(pieces, ["length"], [F.col("doc_id"), F.col("piece")], "_rank", "long")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 

@@ -93,7 +93,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                          pa.array(np.diff(at)), pa.array(crc, pa.int64())],
                         names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return manifest.repartition("file").mapInArrow(read, _DOCUMENTS)
+    # As many tasks as files; without the number Spark would merge these short rows into one task.
+    return manifest.repartition(max(manifest.count(), 1), "file").mapInArrow(read, _DOCUMENTS)
 
 
 def _ids(files, path: str, width: int):

@@ -144,9 +144,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Field:
     field = Field(form[order], evidence[order], empty.emission, empty.transition)
 
     chains = (sample.mapInArrow(lambda b: _chains(b, field), "label int, classes binary, n long")
-              .groupBy("label", "classes").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "label", "classes").limit(CHAINS).collect())
-    field.emission, field.transition = train(np.array([np.frombuffer(r["classes"], np.uint8) for r in chains]),
-                                             np.array([r["label"] for r in chains]), np.array([r["n"] for r in chains], float))
+              .groupBy("classes").agg(F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"),
+                                      F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"))
+              .orderBy(F.desc(F.col("clean") + F.col("toxic")), F.xxhash64("classes")).limit(CHAINS).collect())
+    n = np.array([[r["clean"], r["toxic"]] for r in chains], dtype=float)
+    row, label = np.nonzero(n)
+    field.emission, field.transition = train(np.array([np.frombuffer(r["classes"], np.uint8) for r in chains])[row], label, n[row, label])
     scored = (score(sample, field).join(sample.select("doc_id", "label"), "doc_id")
               .groupBy("label", F.round("any_toxic", 3).alias("p")).count().collect())  # at most 2,002 rows
     p, y, n = (np.array([r[c] for r in scored], dtype=float) for c in ("p", "label", "count"))
@@ -182,15 +185,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _chains(batches: Iterator[pa.RecordBatch], field: Field) -> Iterator[pa.RecordBatch]:
-    """Evidence classes in chains of CHAIN tokens, counted; the rest of a document shorter than that is left out."""
+    """Evidence classes in chains of CHAIN tokens, counted; a document's last chain is filled up with words without evidence."""
     for batch in batches:
         for part in slices(batch):
             a, _, first, found, word = forms(part.column("text"))
-            classes, counts = field.classes(found, word, len(a)), np.diff(first) // CHAIN
+            classes, counts = field.classes(found, word, len(a)), -(np.diff(first) // -CHAIN)
             doc = np.repeat(np.arange(len(counts)), counts)
             start = first[doc] + CHAIN * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
-            rows = np.concatenate([part.column("label").to_numpy()[doc][:, None].astype(np.uint8),
-                                   classes[start[:, None] + np.arange(CHAIN)]], axis=1)
+            place = start[:, None] + np.arange(CHAIN)
+            own = np.append(classes, np.uint8(0))[np.where(place < np.asarray(first)[doc + 1][:, None], place, len(classes))]
+            rows = np.concatenate([part.column("label").to_numpy()[doc][:, None].astype(np.uint8), own], axis=1)
             rows, n = np.unique(rows, axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(rows[:, 0], pa.int32()), pa.array([r.tobytes() for r in rows[:, 1:]], pa.binary()),
                                               pa.array(n, pa.int64())], names=["label", "classes", "n"])

@@ -8,6 +8,7 @@ the offset of each member, so that readers can fetch any record, or split a file
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 import zlib
@@ -96,7 +97,7 @@ def normalize_archives(archives: DataFrame) -> DataFrame:
                     index.write(np.array(offsets, dtype="<i8").tobytes())
                 yield pa.RecordBatch.from_pydict({"file": [name]})
 
-    return stage(archives.repartition("file").mapInArrow(rewrite, "file string"), "normalized_archive_names")
+    return stage(_spread(archives).mapInArrow(rewrite, "file string"), "normalized_archive_names")
 
 
 def inflated(name: str) -> Iterator[bytes]:
@@ -135,7 +136,10 @@ def records(chunks: Iterator[bytes]) -> Iterator[bytes]:
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """One row per record of normalized files: page_id, payload_bytes, payload_digest, record_type,
-    refers_to and html (null for revisits), each record fetched by its offset in the index."""
+    refers_to and html (null for revisits), each record fetched by its offset in the index.
+
+    A payload that doesn't have the length and digest of its header raises ValueError.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +153,12 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows = [_parsed(zlib.decompress(source.read_at(y - x, x), _GZIP)) for x, y in zip(ends, ends[1:])]
                         yield pa.RecordBatch.from_pylist(rows, schema=_ROW)
 
-    return archives.repartition("file").mapInArrow(read, _RECORDS)
+    return _spread(archives).mapInArrow(read, _RECORDS)
+
+
+def _spread(archives: DataFrame) -> DataFrame:
+    """As many tasks as files; without the number Spark would merge these short rows into one task."""
+    return archives.repartition(max(archives.count(), 1), "file")
 
 
 _ROW = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
@@ -160,8 +169,10 @@ def _parsed(record: bytes) -> dict:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     page = lambda urn: int(urn.strip("<>").rpartition(":")[2])
-    response = fields["WARC-Type"] == "response"
-    return {"page_id": page(fields["WARC-Record-ID"]), "payload_bytes": int(fields["X-Payload-Length"]),
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "record_type": fields["WARC-Type"],
-            "refers_to": None if response else page(fields["WARC-Refers-To"]),
-            "html": block[:-4].partition(b"\r\n\r\n")[2].decode() if response else None}
+    length, digest = int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha256:")
+    response, payload = fields["WARC-Type"] == "response", block[:-4].partition(b"\r\n\r\n")[2]
+    if response and (length, digest) != (len(payload), hashlib.sha256(payload).hexdigest()):
+        raise ValueError(f"the payload of {fields['WARC-Record-ID']} isn't the one that was written")
+    return {"page_id": page(fields["WARC-Record-ID"]), "payload_bytes": length, "payload_digest": digest,
+            "record_type": fields["WARC-Type"], "refers_to": None if response else page(fields["WARC-Refers-To"]),
+            "html": payload.decode() if response else None}

@@ -33,7 +33,7 @@ def corpus() -> dict[int, str | None]:
         docs[i] = " ".join(copy)
     docs |= {i: docs[7] for i in range(110, 120)}
     docs |= {120: None, 121: "", 122: " \n\t ", 123: "one", 124: "ONE", 125: "one two three", 126: "the " * 300,
-             127: text(30_000), 128: "a b  c\x1cd", 129: docs[9].upper() + "  \n "}
+             127: text(30_000), 128: "a b  c\x1cd", 129: docs[9].upper() + "  \n ", 131: "end <|endoftext|> of<|endoftext|>text <|startoftext|>"}
     return docs
 
 

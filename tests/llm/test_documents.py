@@ -105,7 +105,6 @@ def test_passages_in_small_portions_are_the_same():
 def test_token_files_round_trip(docs, corpus, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     own, want, start = Tokenizer.from_file(path), {}, 0
-    own.encode_special_tokens = True
     for i, text in sorted(corpus.items()):
         numbers = ids(own, text, 0)
         want[i] = (start, len(numbers), crc(numbers))
@@ -134,13 +133,19 @@ def test_packing_places_every_token_once(docs, corpus, tokenizers):
 
 
 def test_contamination_equals_exact_containment(spark, docs, corpus):
-    words = lambda t: [w for w in re.split(r"[\W_]+", (t or "").lower()) if w]
     source = corpus[60].split()
     items = {1: " ".join(source[25:50]), 2: "; ".join(source[22:40]) + " and more words here", 3: None, 4: "too short",
-             5: " ".join(source[25:50]), 6: "nothing of this occurs in any document at all"}
-    cut = lambda w: {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+             5: " ".join(source[25:50]), 6: "nothing of this occurs in any document at all", 7: f"{source[30]}, {source[31]}!",
+             8: source[33], 9: "猫が好き"}
+    corpus = corpus | {130: "Said so: 私は猫が好きです。"}
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(130, corpus[130])], "doc_id long, text string"))
+    words = lambda t: [w for w in re.split(r"[\W_]+", re.sub(r"([぀-ヿ一-鿿])", r" \1 ", t or "").lower()) if w]
+    runs = lambda w, n: {tuple(w[k:k + n]) for k in range(len(w) - n + 1)}
+    cut = lambda w: runs(w, 5)
     held, wanted = ({i: cut(words(t)) for i, t in x.items()} for x in (corpus, items))
     want = {(d, i) for i, item in wanted.items() for d, own in held.items() if item and 100 * len(item & own) >= 80 * len(item)}
+    want |= {(d, i) for i, t in items.items() if 0 < (n := len(words(t))) < 5 for d, own in corpus.items() if tuple(words(t)) in runs(words(own), n)}
+    assert {i for _, i in want} == {1, 5, 7, 8, 9}
     got = contamination.contaminated(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in got.collect()} == want and len(want) >= 40
 

@@ -82,3 +82,23 @@ def test_wrappers_around_a_whole_page_keep_its_text(spark, wrapper, article):
             + f"</{article}><footer>© us | <a href=/t>Terms</a></footer>")
     got = main_text.main_texts(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).collect()
     assert got[0].text.split("\n") == text
+
+
+def test_comments_and_related_articles_are_left_out(spark):
+    # A made-up blog page: comments and teasers are articles too, and one formula is part of the text.
+    text = [f"This is sentence {k} of the story, and it goes on for a while, as stories do. Then it ends." for k in range(4)]
+    page = ("<article>" + "".join(f"<p>{t}</p>" for t in text) + "<p>So <math><mi>x</mi></math> is the answer to it all, as they say.</p></article>"
+            + '<div id="comments">' + "".join(f'<article class="comment-body"><p>I liked it, {n}, and read it twice. So it goes.</p></article>' for n in "ab")
+            + '</div><div class="related">' + "".join(f"<article><p>Another story {n}, which is told elsewhere. Read it.</p></article>" for n in "ab") + "</div>")
+    got = main_text.main_texts(spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")).first()
+    assert got.text.split("\n") == [*text, "So x is the answer to it all, as they say."]
+
+
+def test_whole_extraction_keeps_the_cheapest_labelling():
+    page = "<div><p>One short</p><p>A much longer sentence, which says something. It ends.</p></div><form><p>Your name</p></form>"
+    found, weights = main_text.blocks(page), main_text.PRIOR
+    gains = [main_text.PLACE[place] + float(np.clip(np.dot(weights, main_text.describe(text, links)), -4, 4)) for text, place, _, links in found]
+    edges = [(0, 1, main_text.SIBLING), (1, 2, main_text.NEIGHBOUR)]
+    cost = lambda keep: sum(abs(g) for g, k in zip(gains, keep) if (g > 0) != bool(k)) + sum(w for a, b, w in edges if keep[a] != keep[b])
+    best = min(itertools.product((0, 1), repeat=3), key=cost)
+    assert main_text.extract(page, weights) == "\n".join(f[0] for f, k in zip(found, best) if k)
