@@ -28,8 +28,8 @@ from gridiron.sources.sinks import stage
 
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column],
-                name: str = "rank") -> DataFrame:
-    """``df`` with ``name``: 1, 2, ... in ``order`` within each ``group``."""
+                name: str = "rank", kind: str = "int") -> DataFrame:
+    """``df`` with ``name``: 1, 2, ... in ``order`` within each ``group``, as ``kind`` (long for over 2^31 rows)."""
     sliced = stage(df.repartitionByRange(*[F.col(g) for g in group], *order)
                    .withColumn("_slice", F.spark_partition_id()), "ranked_slices")
     local = F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order))
@@ -43,5 +43,5 @@ def rank_within(df: DataFrame, group: list[str], order: list[Column],
     for g in group:
         same_piece = same_piece & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
     numbered = sliced.withColumn("_local", local).join(offsets, same_piece, "inner")
-    return (numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+    return (numbered.withColumn(name, (F.col("_local") + F.col("_offset")).cast(kind))
             .drop("_slice", "_local", "_offset", "_o_slice", *[f"_o_{g}" for g in group]))
