@@ -22,8 +22,9 @@ from gridiron.sources.sinks import stage
 BROADCAST_ROWS = 1_000_000
 
 
-#: Characters of scripts that are written without spaces.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Characters of scripts that are written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+#: Plain ranges, as looking up each character's script takes several times as long.
+_UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 
 
 def shingle_list(words: Column, size: int) -> Column:
