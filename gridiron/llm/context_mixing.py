@@ -73,8 +73,8 @@ def text_scores(docs: DataFrame, train: Column) -> DataFrame:
     tables = context_tables(portions, shares)
     weights = _fitted(portions, shares, tables)
     known = (portions.select("portion", F.posexplode("words").alias("place", "words")).join(counts, "words")
-             .groupBy("portion").agg(F.collect_list(F.struct("place", "n")).alias("known")))
-    return (portions.drop("n").join(known.select("portion", "known.place", F.col("known.n").alias("known")), "portion", "left")
+             .groupBy("portion").agg(F.collect_list("place").alias("place"), F.collect_list("n").alias("known")))  # row by row, so in step
+    return (portions.drop("n").join(known, "portion", "left")
             .mapInArrow(lambda b: _scored(b, shares, tables, weights), _SCORES))
 
 
