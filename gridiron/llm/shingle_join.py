@@ -12,7 +12,8 @@ transpose holds all intersections; this computes just the blocks of it that can
 3. Size bound on pairs: order each set by rarity. Linked sets then share a shingle among
    their first n - ceil(n * percent / 100) + 1. Documents that share one form a block.
 4. Each block is multiplied on its own, and overlaps below the bound of the two sizes are
-   dropped. Large blocks are cut into squares of bounded size.
+   dropped. Large blocks are cut into slices of bounded size, each with the block's smallest
+   document. Pairs between slices are multiplied only where documents aren't connected by then.
 
 Blocks return a spanning set of their links, so groups of many near copies never turn into
 all their pairs. All bounds are exact: no link is lost, whatever the group sizes.
@@ -129,11 +130,39 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     members = first.join(block, "shingle").select("block", "doc_id").distinct().join(rows, "doc_id")
     members = stage(members, "shingle_blocks")
     cuts = members.groupBy("block").agg(F.ceil(F.sum("n") / SIDE).cast("int").alias("cuts"))
-    cut = F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int")
-    squares = (members.join(cuts, "block").withColumn("cut", cut)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-               .select("block", F.least("cut", "other").alias("i"), F.greatest("cut", "other").alias("j"), "doc_id", "n", "shingles"))
-    return (squares.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j")
+    placed = members.join(cuts, "block").withColumn("cut", F.pmod(F.xxhash64("doc_id"), F.col("cuts")).cast("int"))
+    # Every slice of a block also gets the block's smallest document, so that near copies meet without all their pairs.
+    slices_of = F.when(F.col("doc_id") == F.col("block"), F.sequence(F.lit(0), F.col("cuts") - 1)).otherwise(F.array("cut"))
+    own = placed.select("block", F.explode(slices_of).alias("i"), F.lit(0).alias("j"), F.lit(True).alias("open"), "doc_id", "shingles")
+    near = stage(_product(own, percent), "slice_links")
+    if cuts.filter("cuts > 1").isEmpty():
+        return near
+    return near.union(_product(_unfinished(placed.filter("cuts > 1"), components(near)), percent))
+
+
+def _unfinished(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Squares for the pairs between slices of large blocks whose documents aren't all connected yet.
+
+    The documents outside a block's largest component are open. Each meets the whole block,
+    so the work is their number times the block's size, not the square of it.
+    """
+    placed = placed.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = placed.groupBy("block", "component").agg(F.sum("n").alias("size"))
+    blocks = (sizes.groupBy("block").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
+                                         F.ceil((F.sum("size") - F.max("size")) / SIDE).cast("int").alias("parts"))
+              .filter("parts > 0"))
+    placed = placed.join(blocks, "block")
+    one = placed.select("block", F.col("cut").alias("i"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("j"),
+                        F.lit(False).alias("open"), "doc_id", "shingles")
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int")
+    other = placed.filter("component <> main").select("block", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("i"),
+                                                      part.alias("j"), F.lit(True).alias("open"), "doc_id", "shingles")
+    return one.union(other)
+
+
+def _product(squares: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each square (block, i, j) between an open document and any other."""
+    return (squares.repartition("block", "i", "j").sortWithinPartitions("block", "i", "j", "open", "doc_id")
             .mapInArrow(lambda b: _multiplied(b, percent), "a long, b long"))
 
 
@@ -158,17 +187,18 @@ def _columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _multiplied(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Multiply each square; its rows come one after another."""
-    key, docs, sets = None, [], []
+    key, docs, sets, closed = None, [], [], 0
     for batch in batches:
         found = []
-        for *now, doc, raw in zip(*(batch.column(c).to_pylist() for c in ("block", "i", "j", "doc_id", "shingles"))):
+        for *now, is_open, doc, raw in zip(*(batch.column(c).to_pylist() for c in ("block", "i", "j", "open", "doc_id", "shingles"))):
             if now != key:
-                found += overlaps(docs, sets, percent)
-                key, docs, sets = now, [], []
+                found += overlaps(docs, sets, percent, closed)
+                key, docs, sets, closed = now, [], [], 0
             docs.append(doc)
             sets.append(np.frombuffer(raw, dtype=np.uint64))
+            closed += not is_open
         yield _edges(found)
-    yield _edges(overlaps(docs, sets, percent))
+    yield _edges(overlaps(docs, sets, percent, closed))
 
 
 def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -176,13 +206,12 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def overlaps(docs: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def overlaps(docs: list[int], sets: list[np.ndarray], percent: int, closed: int = 0) -> list[tuple[int, int]]:
     """The product of one square: count the overlap of every two sets, keep those at or above the bound of
-    their sizes, and return one link to the smallest member for each document of a component."""
+    their sizes, and return a link to one member of each component for the others. The first ``closed``
+    documents aren't compared with each other."""
     if len(docs) < 2:
         return []
-    order = np.argsort(docs, kind="stable")
-    docs, sets = [docs[i] for i in order], [sets[i] for i in order]
     n = np.array([len(s) for s in sets])
     row = np.repeat(np.arange(len(sets)), n)
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -190,7 +219,7 @@ def overlaps(docs: list[int], sets: list[np.ndarray], percent: int) -> list[tupl
     length = np.bincount(column)
     start = np.cumsum(length) - length
     ends, forest = np.cumsum(n), Forest(len(sets))
-    for i in range(1, len(sets)):
+    for i in range(max(closed, 1), len(sets)):
         own = column[ends[i] - n[i]:ends[i]]
         own = own[length[own] > 1]
         both = np.bincount(by_column[spread(start[own], length[own])], minlength=i)[:i]

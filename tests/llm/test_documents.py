@@ -48,6 +48,22 @@ def test_large_blocks_in_squares_lose_no_link(docs, monkeypatch):
     assert {tuple(r) for r in shingle_join.near_duplicates(docs).collect()} == want
 
 
+def test_copies_that_only_link_through_the_last_document_stay_one_group(spark, monkeypatch):
+    # Invented text: each copy replaces another word of the last document, too much to link the copies themselves.
+    base = [f"w{k}" for k in range(60)]
+    texts = [" ".join([*base[:k], f"new{k}", *base[k + 1:]]) for k in range(4, 56)] + [" ".join(base)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    sent, unfinished = [], shingle_join._unfinished
+    monkeypatch.setattr(shingle_join, "SIDE", 300)
+    monkeypatch.setattr(shingle_join, "_unfinished", lambda *x: sent.append(unfinished(*x)) or sent[-1])
+    assert {r.component_id for r in shingle_join.near_duplicates(docs).collect()} == {0}
+    assert not sent[0].isEmpty()
+    # With that document first, every slice holds it and no pair between slices is left.
+    docs = spark.createDataFrame([(-i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.near_duplicates(docs).collect()} == {-52}
+    assert sent[1].isEmpty()
+
+
 @pytest.mark.parametrize("size", [13, 40])
 def test_repeated_passages_equal_brute_force(docs, corpus, size):
     first, want = {}, {}
