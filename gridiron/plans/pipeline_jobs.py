@@ -25,6 +25,7 @@ from gridiron.operators.rosters import STINT_STEPS
 from gridiron.operators.sqlchain import chain, sql_with
 from gridiron.plans.inputs import PlayData
 from gridiron.sources import sinks
+from gridiron.sources.schemas import PLAY_STATS
 from gridiron.sources.tables import read_any
 
 PUBLISHED_PASSING_COLUMNS = ["season", "player_id", "team_id", "completion_pct", "yards_per_att",
@@ -184,23 +185,23 @@ def scored_deliveries(plays_raw: DataFrame, stats_raw: DataFrame) -> DataFrame:
     return standard.with_epa(standard.standardize_plays(attributed)).select(*UPSERT_COLUMNS)
 
 
-def upsert_late_plays(spark: SparkSession, store: str, plays_raw: DataFrame,
-                      stats_raw: DataFrame, version: int | None = None) -> DataFrame:
-    """Merge newly landed play deliveries into the stored scored plays at ``store``.
+def upsert_late_plays(spark: SparkSession, store: str, plays_raw: DataFrame, stats_raw: DataFrame) -> DataFrame:
+    """Merge newly landed plays and stat lines into the scored plays stored at ``store``; return them.
 
-    The store is a versioned table keyed by play_id: per play the row of the
-    latest ``landed_at`` wins, plays not in the batch keep their stored row,
-    and nothing is deleted.  The store is split by season and a merge reads
-    and rewrites only the seasons its batch touches, so its cost follows the
-    batch, not the stored history.  Each merge writes a new version that
-    counts only once committed, so a merge stopped part way is simply run
-    again (with the same ``version`` it rewrites the same folder).  Returns
-    the merged table.
+    Per play the latest delivery wins; plays that weren't delivered again keep their stored row, and
+    nothing is deleted.  Stat lines are stored too, so a play that is delivered again is scored with
+    all its lines, whenever they landed.  Only the seasons of the new plays are read and rewritten.
+    A merge that stopped part way is simply run again.
     """
-    table = sinks.VersionedTable(spark, store, keys=["play_id"], order_col="landed_at",
-                                 partition_by=("season",))
-    n = table.merge(scored_deliveries(plays_raw, stats_raw), version=version)
-    return table.read(n)
+    lines, games = f"{store}/play_stats", plays_raw.select(F.col("gameId").alias("game_id"), "season").distinct()
+    # Lines that land before any play of their game have no season yet; every merge looks at those.
+    (stats_raw.join(games, "game_id", "left").write.mode("append").partitionBy("season").parquet(lines))
+    seasons = [r.season for r in games.select("season").distinct().collect()]
+    known = (sinks.stored_table(spark, lines, T.StructType([*PLAY_STATS, T.StructField("season", T.IntegerType())]))
+             .filter(sinks.in_seasons([*seasons, None])).drop("season").join(games, "game_id", "left_semi"))
+    scored = scored_deliveries(plays_raw, known)
+    sinks.upsert(scored, f"{store}/plays", ["play_id"], "landed_at")
+    return sinks.stored_table(spark, f"{store}/plays", scored.schema)
 
 
 # ---------------------------------------------------------------- SQL forms

@@ -2,16 +2,17 @@
 
 Outputs go under the shared folder the cluster names in
 ``spark.checkpoint.dir`` unless the caller gives a path.  Nothing here
-deletes a path it was handed; a merge writes a new, numbered version
-folder that counts only once Spark has committed it.
+deletes a path it was handed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,17 +53,19 @@ def remove_staged(spark: SparkSession) -> list[str]:
     collected: a DataFrame returned by a job may still read staged folders
     lazily.  Only folders this process created are touched.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = []
     while _STAGED:
-        path = _STAGED.pop()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(conf).delete(p, True)
-        removed.append(path)
+        removed.append(_STAGED.pop())
+        _delete(spark, removed[-1])
     return removed
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this process wrote."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by=("season",)) -> None:
     """Write ``df`` as Parquet partitioned by season.
 
@@ -110,109 +113,40 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-class VersionedTable:
-    """A keyed table stored as immutable, numbered versions of its partitions.
+def stored_table(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """The Parquet table at ``path`` with the columns of ``schema``; no rows before anything is written."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    ``merge`` upserts a batch: per key the row with the latest ``order_col``
-    wins, stored rows whose key is not in the batch are kept unchanged, and
-    nothing is deleted.
 
-    The table is split by the integer columns ``partition_by`` (for plays:
-    ``season``), which must follow from the key (a play never changes
-    season).  Version ``n`` is written to ``v=<n>`` and holds only the
-    partitions its batch touched; the current table takes each partition
-    from the newest committed version that holds it.  A merge therefore
-    reads and rewrites the partitions its batch touches, never the whole
-    table.  Without ``partition_by`` the table is one partition.
+def in_seasons(seasons: list[int | None]) -> Column:
+    """Whether a row's season, which may be null, is among ``seasons``."""
+    return F.coalesce("season", F.lit(-1)).isin([-1 if s is None else s for s in seasons])
 
-    A version counts only once Spark has committed it (its ``_SUCCESS``
-    marker exists), so a stop part way leaves the previous versions as the
-    current state, and re-running the merge for the same ``n`` rewrites the
-    same folder from the same base.  Because the latest row wins, merging
-    the same batch twice gives the same table.
-    """
 
-    PART_SUFFIX = "_part"
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_col: str,
-                 partition_by: tuple[str, ...] = ()):
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), keys
-        self.order_col, self.partition_by = order_col, tuple(partition_by)
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _glob(self, pattern: str) -> list[str]:
-        p, fs = self._fs(pattern)
-        found = fs.globStatus(p)
-        return [] if found is None else [str(st.getPath().toString()) for st in found]
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
-        markers = self._glob(f"{self.path}/v=*/_SUCCESS")
-        return sorted(int(m.rstrip("/").split("/")[-2][2:]) for m in markers)
-
-    def version_path(self, n: int) -> str:
-        return f"{self.path}/v={n:012d}"
-
-    def _folder(self, values: tuple) -> str:
-        """The sub-folder of a version holding the partition with ``values``."""
-        return "/".join(f"{c}{self.PART_SUFFIX}="
-                        f"{'__HIVE_DEFAULT_PARTITION__' if v is None else int(v)}"
-                        for c, v in zip(self.partition_by, values))
-
-    def _leaves(self, upto: int | None = None) -> dict[str, str]:
-        """Partition folder name -> path of its newest committed copy (up to ``upto``)."""
-        committed = {v for v in self.versions() if upto is None or v <= upto}
-        if not self.partition_by:
-            return {"": self.version_path(max(committed))} if committed else {}
-        depth = "/".join(f"{c}{self.PART_SUFFIX}=*" for c in self.partition_by)
-        newest: dict[str, tuple[int, str]] = {}
-        for leaf in self._glob(f"{self.path}/v=*/{depth}"):
-            parts = leaf.rstrip("/").split("/")
-            v = int(parts[-1 - len(self.partition_by)][2:])
-            name = "/".join(parts[-len(self.partition_by):])
-            if v in committed and v >= newest.get(name, (-1, ""))[0]:
-                newest[name] = (v, leaf)
-        return {name: leaf for name, (_, leaf) in newest.items()}
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table as of ``version`` (default: the newest), or None before any merge."""
-        leaves = self._leaves(version)
-        if not leaves:
-            return None
-        return self.spark.read.parquet(*sorted(leaves.values()))
-
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Upsert ``batch`` as version ``version`` (default: the next one)."""
-        vs = self.versions()
-        base = [v for v in vs if version is None or v < version]
-        n = version if version is not None else (vs[-1] + 1 if vs else 0)
-        # The batch is staged once, so its plan runs once however it is used below.
-        staging = f"{self.path}/_batches/v={n:012d}"
-        batch.write.mode("overwrite").parquet(staging)
-        fresh = self.spark.read.parquet(staging)
-        stored = self._leaves(base[-1]) if base else {}
-        if self.partition_by:
-            touched = [self._folder(tuple(r)) for r in
-                       fresh.select(*self.partition_by).distinct().collect()]
-            current = [stored[t] for t in touched if t in stored]
-        else:
-            current = list(stored.values())
-        merged = fresh
-        if current:
-            old = self.spark.read.parquet(*current)
-            merged = old.unionByName(fresh.select(*old.columns))
-        merged = latest_per_key(merged, self.keys, self.order_col)
-        writer = merged
-        for c in self.partition_by:
-            writer = writer.withColumn(c + self.PART_SUFFIX, F.col(c))
-        writer = writer.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*[c + self.PART_SUFFIX for c in self.partition_by])
-        writer.parquet(self.version_path(n))
-        path, fs = self._fs(staging)
-        fs.delete(path, True)
-        return n
+def upsert(batch: DataFrame, path: str, keys: list[str], order_col: str) -> None:
+    """Merge ``batch`` into the Parquet table at ``path``, which is partitioned by season.
+
+    Per key the row with the greatest ``order_col`` wins; other stored rows stay, and nothing is
+    deleted, so merging a batch again changes nothing.  A key never changes its season, so only the
+    seasons in the batch are read and replaced.  One merge may run at a time.
+
+    The merged seasons are first written beside the table, in ``<path>_merging``.  Where a merge
+    stops while it replaces season folders, the next one takes that copy's rows back in.  A copy
+    left by a stopped merge can be removed after the next merge.
+    """
+    spark, merging = batch.sparkSession, f"{path}_merging"
+    fresh, merged = (f"{merging}/{uuid.uuid4().hex}" for _ in range(2))
+    left = stored_table(spark, merging, batch.schema, recursiveFileLookup=True)
+    left.unionByName(batch).write.parquet(fresh)
+    new = spark.read.schema(batch.schema).parquet(fresh)
+    seasons = [r.season for r in new.select("season").distinct().collect()]
+    stored = stored_table(spark, path, new.schema).filter(in_seasons(seasons))
+    latest_per_key(stored.unionByName(new), keys, order_col).write.parquet(merged)
+    write_partitioned_parquet(spark.read.schema(batch.schema).parquet(merged), path)
+    for folder in (fresh, merged):
+        _delete(spark, folder)

@@ -2,26 +2,23 @@
 
 Plays and stat lines land as Parquet files.  A file stream reads each new
 file once (the checkpoint records which).  For plays, ``foreachBatch``
-upserts the micro-batch into a keyed, versioned table: per key the row with
-the latest ``landed_at`` wins, so late re-deliveries replace earlier rows
-and exact repeats change nothing.  The micro-batch id is the version number,
-so a batch replayed after a stop rewrites the same version from the same
-base: no play is lost or doubled across restarts.  Stat lines never change,
-so they are appended as they come, and readers drop repeats.
+merges the micro-batch into a table partitioned by season: per play the row
+with the latest ``landed_at`` wins, so late re-deliveries replace earlier rows
+and repeats change nothing, nor does a batch that runs again after a stop.
+Stat lines never change, so they are appended as they come, and readers drop
+repeats.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from gridiron.operators import audits
 from gridiron.operators.ingest import (PLAY_COLUMNS, REGULAR_WEEKS, STAT_COLUMNS, ingest_play_stats,
                                        utc_time)
 from gridiron.sources import sinks
 from gridiron.sources.schemas import PLAY_STATS, RAW_PLAYS
-from gridiron.sources.sinks import VersionedTable
 
 
 def landing_glob(root: str, name: str) -> str:
@@ -36,32 +33,17 @@ def landed_plays(stream: DataFrame, weeks: tuple[int, int] = REGULAR_WEEKS) -> D
     return stream.filter(F.col("week").between(*weeks)).select(out)
 
 
-def upsert_stream(stream: DataFrame, table: VersionedTable, checkpoint: str,
-                  available_now: bool = True):
-    """Start a query that upserts every micro-batch of ``stream`` into ``table``."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id)
-
-    writer = (stream.writeStream.foreachBatch(merge)
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def plays_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, keys=["play_id"], order_col="landed_at",
-                          partition_by=("season",))
-
-
 def start_play_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
                       max_files: int | None = None):
     """Stream plays landing at ``source`` (path or glob) into the play table at ``out``."""
     reader = spark.readStream.schema(RAW_PLAYS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return upsert_stream(landed_plays(reader.parquet(source)), plays_table(spark, f"{out}/table"),
-                         f"{out}/checkpoint", available_now)
+    writer = (landed_plays(reader.parquet(source)).writeStream.option("checkpointLocation", f"{out}/checkpoint")
+              .foreachBatch(lambda batch, _: sinks.upsert(batch, f"{out}/table", ["play_id"], "landed_at")))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def start_stat_ingest(spark: SparkSession, source: str, out: str, available_now: bool = True,
@@ -87,20 +69,12 @@ def start_stat_ingest(spark: SparkSession, source: str, out: str, available_now:
 
 def current_plays(spark: SparkSession, path: str) -> DataFrame:
     """The streamed play table at ``path`` (empty before the first batch)."""
-    df = plays_table(spark, path).read()
-    if df is None:
-        df = landed_plays(spark.createDataFrame([], RAW_PLAYS))
-    return df.select(*[n for _, n in PLAY_COLUMNS])
+    return sinks.stored_table(spark, path, landed_plays(spark.createDataFrame([], RAW_PLAYS)).schema)
 
 
 def current_stats(spark: SparkSession, path: str) -> DataFrame:
     """The streamed stat lines at ``path``, each once (none before the first batch)."""
-    try:
-        return ingest_play_stats(spark.read.schema(PLAY_STATS).parquet(path))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], PLAY_STATS).select(*STAT_COLUMNS)
+    return ingest_play_stats(sinks.stored_table(spark, path, PLAY_STATS))
 
 
 def stream_ingest_plays(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,40 +57,48 @@ def test_rebuild_season_leaves_other_seasons(spark):
     assert_same(alone, full.toPandas())
 
 
-def test_upsert_is_idempotent_and_keeps_unchanged_plays(spark):
+def deliveries(spark):
+    """Stat lines, each play's first delivery, and the later ones."""
     folder = data_dir("sf0.001")
     plays, stats = read_table(spark, folder, "plays"), read_table(spark, folder, "play_stats")
+    marked = plays.withColumn("_first", F.min("landed_at").over(Window.partitionBy("id")))
+    later = F.col("landed_at") > F.col("_first")
+    return stats, marked.filter(~later).drop("_first"), marked.filter(later).drop("_first")
+
+
+def test_upsert_is_idempotent_and_keeps_unchanged_plays(spark):
+    stats, earlier, later = deliveries(spark)
     store = sinks.output_path(spark, "late_plays")
-    first = F.min("landed_at").over(Window.partitionBy("id"))
-    marked = plays.withColumn("_first", first)
-    earlier = marked.filter(F.col("landed_at") == F.col("_first")).drop("_first")
-    later = marked.filter(F.col("landed_at") > F.col("_first")).drop("_first")
-    v0 = pipeline_jobs.upsert_late_plays(spark, store, earlier, stats, version=0).toPandas()
-    v1 = pipeline_jobs.upsert_late_plays(spark, store, later, stats, version=1).toPandas()
-    v2 = pipeline_jobs.upsert_late_plays(spark, store, later, stats, version=2).toPandas()
-    assert rows(v1) == rows(v2)
-    assert v1["play_id"].is_unique
-    everything = pipeline_jobs.scored_deliveries(plays, stats).toPandas()
-    assert rows(v1) == rows(everything)
+    before = pipeline_jobs.upsert_late_plays(spark, store, earlier, stats).toPandas()
+    once = pipeline_jobs.upsert_late_plays(spark, store, later, stats).toPandas()
+    again = pipeline_jobs.upsert_late_plays(spark, store, later, stats).toPandas()
+    assert rows(once) == rows(again)
+    assert once["play_id"].is_unique
+    everything = pipeline_jobs.scored_deliveries(earlier.union(later), stats).toPandas()
+    assert rows(once) == rows(everything)
     redelivered = set(later.select("id").toPandas()["id"])
-    keep = v0[~v0["play_id"].isin(redelivered)]
-    assert rows(keep) == rows(v1[~v1["play_id"].isin(redelivered)])
+    assert rows(before[~before["play_id"].isin(redelivered)]) == rows(once[~once["play_id"].isin(redelivered)])
+
+
+def test_upsert_needs_only_the_new_stat_lines(spark):
+    stats, earlier, later = deliveries(spark)
+    store = sinks.output_path(spark, "late_plays")
+    new = stats.join(later.select(F.col("id").alias("play_id")).distinct(), "play_id", "left_semi").filter("stat_seq % 2 = 0")
+    old = stats.join(new, ["game_id", "stat_seq"], "left_anti")
+    pipeline_jobs.upsert_late_plays(spark, store, earlier, old)
+    got = pipeline_jobs.upsert_late_plays(spark, store, later, new.select(stats.columns)).toPandas()
+    assert new.count() and rows(got) == rows(pipeline_jobs.scored_deliveries(earlier.union(later), stats).toPandas())
 
 
 def test_merge_rewrites_only_touched_seasons(spark):
-    folder = data_dir("sf0.001")
-    plays, stats = read_table(spark, folder, "plays"), read_table(spark, folder, "play_stats")
+    stats, earlier, _ = deliveries(spark)
     store = sinks.output_path(spark, "late_plays")
-    pipeline_jobs.upsert_late_plays(spark, store, plays, stats, version=0)
-    one_season = plays.filter(F.col("season") == 2021)
-    merged = pipeline_jobs.upsert_late_plays(spark, store, one_season, stats, version=1)
-    written = sorted(n for n in os.listdir(f"{store}/v={1:012d}") if not n.startswith("."))
-    assert written == ["_SUCCESS", "season_part=2021"]
-    assert not os.path.exists(f"{store}/_batches/v={1:012d}")
-    everything = pipeline_jobs.scored_deliveries(plays, stats).toPandas()
-    assert rows(merged.toPandas()) == rows(everything)
-    table = sinks.VersionedTable(spark, store, ["play_id"], "landed_at", ("season",))
-    assert rows(table.read(0).toPandas()) == rows(everything)
+    want = rows(pipeline_jobs.upsert_late_plays(spark, store, earlier, stats).toPandas())
+    files = lambda: {s: set(os.listdir(f"{store}/plays/season={s}")) for s in range(2019, 2025)}
+    before = files()
+    got = pipeline_jobs.upsert_late_plays(spark, store, earlier.filter("season = 2021"), stats)
+    assert {s for s, names in files().items() if names != before[s]} == {2021}
+    assert rows(got.toPandas()) == want
 
 
 def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
@@ -212,17 +221,21 @@ def test_remove_staged_deletes_only_staged_folders(spark):
     assert sinks.remove_staged(spark) == []
 
 
-def test_interrupted_merge_is_ignored_and_redone(spark):
-    folder = data_dir("sf0.001")
-    plays, stats = read_table(spark, folder, "plays"), read_table(spark, folder, "play_stats")
-    store = sinks.output_path(spark, "late_plays")
-    table = sinks.VersionedTable(spark, store, ["play_id"], "landed_at", ("season",))
-    v0 = pipeline_jobs.upsert_late_plays(spark, store, plays, stats, version=0).toPandas()
-    # A merge that died part way: season rows written, no commit marker.
-    spark.range(3).write.parquet(f"{store}/v={1:012d}/season_part=2020")
-    assert table.versions() == [0]
-    assert rows(table.read().toPandas()) == rows(v0)
-    again = pipeline_jobs.upsert_late_plays(spark, store, plays.filter(F.col("season") == 2020),
-                                            stats, version=1).toPandas()
-    assert table.versions() == [0, 1]
-    assert rows(again) == rows(v0)
+def test_merge_that_stops_while_replacing_a_season_is_redone(spark, monkeypatch):
+    path = sinks.output_path(spark, "merged")
+    table = lambda *rows: spark.createDataFrame([*rows], "season int, play string, yards int, landed_at int")
+    sinks.upsert(table((2020, "a", 1, 1), (2020, "b", 2, 1), (2021, "c", 3, 1), (None, "d", 4, 1)), path, ["play"], "landed_at")
+
+    def stops(merged, place):  # the old season is gone, the new one isn't there yet
+        merged.drop("season").limit(0).write.mode("overwrite").parquet(f"{place}/season=2020")
+        raise RuntimeError("stopped")
+
+    late = table((2020, "a", 9, 2), (None, "d", 8, 2))
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(sinks, "write_partitioned_parquet", stops)
+        sinks.upsert(late, path, ["play"], "landed_at")
+    want = {(2020, "a", 9, 2), (2020, "b", 2, 1), (2021, "c", 3, 1), (None, "d", 8, 2)}
+    for _ in range(2):
+        sinks.upsert(late, path, ["play"], "landed_at")
+        got = sinks.stored_table(spark, path, late.schema).collect()
+        assert len(got) == 4 and {tuple(r) for r in got} == want
