@@ -147,7 +147,11 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _portion(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     ids, train, lengths, sizes, tokens = (np.concatenate(x) for x in zip(*held))
-    words, at = np.unique(tokens, return_inverse=True)
+    words, at, uses = np.unique(tokens, return_inverse=True, return_counts=True)
+    order = np.argsort(-uses, kind="stable")  # frequent words get small places, which take less room
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    words, at = words[order], place[at]
     n = np.bincount(at[np.repeat(train, lengths)], minlength=len(words))
     raw = [x.tobytes() for x in (ids.astype(np.int64), train, lengths.astype(np.int64), sizes.astype(np.int64))]
     return pa.RecordBatch.from_arrays(
@@ -237,11 +241,13 @@ def context_tables(portions: DataFrame, shares: Shares) -> dict[int, str]:
 
 
 def _zipped(numbers: np.ndarray) -> bytes:
-    return pa.compress(numbers.tobytes(), codec="zstd", asbytes=True)
+    """32-bit numbers compressed, all their first bytes before all second ones and so on."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unzipped(data: bytes, entries: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, decompressed_size=entries * 4, codec="zstd"), dtype=np.uint32)
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=entries * 4, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
 
 
 def votes(groups: np.ndarray, leaning: np.ndarray) -> np.ndarray:
