@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridiron.operators import gamelogs, movement, ratings, scores, seasons, standard, teams
+from gridiron.operators import gamelogs, movement, ratings, scores, seasons, similarity, standard, teams
 from gridiron.operators.attribution import attribute_plays
 from gridiron.operators.ingest import ingest_plays
 from gridiron.plans.inputs import PlayData
@@ -68,6 +68,11 @@ def corrected_player_seasons(spark: SparkSession, root: str) -> DataFrame:
     return seasons.corrected_player_seasons(PlayData(spark, root, rules="corrected").charted)
 
 
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most similar seasons of other players for every passing, rushing and receiving season."""
+    return similarity.similar_players(corrected_player_seasons(spark, root))
+
+
 def restated_player_seasons(spark: SparkSession, root: str) -> DataFrame:
     """What late corrections of plays changed in the seasons of the players involved."""
     data = PlayData(spark, root)
