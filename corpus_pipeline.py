@@ -3,6 +3,9 @@
 Poor documents go first, then near copies, passages that earlier documents hold, and documents with
 benchmark items; what is left is packed into training sequences. Each stage's result is stored, and
 the next one reads it from there.
+
+Stages know documents by doc_id. ``run`` therefore gives every text an id of its own first; a stage that is
+called by itself leaves out rows without an id and takes rows with the same id for one document.
 """
 
 from __future__ import annotations
@@ -20,6 +23,21 @@ from gridiron.llm.shingle_join import near_duplicates
 from gridiron.sources.sinks import stage
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Documents with a doc_id for every text: one that has none, or shares one with another text, gets a new one.
+
+    One of the texts that share an id keeps it. New ids are negative and follow from the old id and the text,
+    so repeated rows stay repeats. All other rows and columns stay as they are.
+    """
+    text = F.xxhash64("text")
+    shared = stage(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("_keeps"), F.max(text).alias("_other"))
+                   .filter("_keeps < _other").select("doc_id", "_keeps"), "shared_ids")
+    new = F.expr("-1 - (xxhash64(doc_id, text) & 9223372036854775807)")
+    return (docs.join(shared, "doc_id", "left")
+            .withColumn("doc_id", F.when(F.col("doc_id").isNull() | (F.col("_keeps") != text), new).otherwise(F.col("doc_id")))
+            .select(*docs.columns))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than poor, by a classifier fitted to all quality labels."""
     table = statistics(docs)
@@ -65,7 +83,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = with_own_ids(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), f"corpus_{name.replace(' ', '_')}")
     return docs
