@@ -5,9 +5,11 @@ was targeted, sacked, defended, forced or recovered a fumble, tackled) and
 flags.  The pivot is a single grouped aggregate keyed by (game_id, play_id):
 each role is ``max_by(athlete, stat_seq)`` over that role's rows, so the last
 row wins, and each flag is ``max`` of 1 over its rows, so it is 1 or null.
-Both are idempotent, which makes the pivot immune to repeated stat rows, and
-both combine partially before the shuffle, so the hot placeholder athlete
-costs nothing extra.
+Both are idempotent, which makes the pivot immune to repeated stat rows.
+
+Stat rows are dealt out by play id, as landed plays are, so the pivot and the
+join to the plays need no further shuffle, and the attributed plays can be joined
+by play id again where they are.
 """
 
 from __future__ import annotations
@@ -76,8 +78,14 @@ def attribute_plays(plays: DataFrame, stats: DataFrame) -> DataFrame:
     ``plays`` are ingested plays (one row per play id); ``stats`` are stat rows,
     repeats allowed.  The result keeps every play column.
     """
-    roles = pivot_play_roles(stats)
-    return plays.join(roles, ["game_id", "play_id"], "left")
+    used = [t for types in [*ROLE_STAT_TYPES.values(), *FLAG_STAT_TYPES.values()] for t in types]
+    lines = (stats.select("game_id", "play_id", "stat_seq", "athlete_id", "athlete_name", F.lower("stat_type").alias("stat_type"), "stat")
+             .filter(F.col("stat_type").isin(sorted(set(used))) & F.col("play_id").isNotNull()))
+    roles = pivot_play_roles(lines.repartition("play_id")).withColumnsRenamed({"game_id": "_game", "play_id": "_play"})
+    # Game ids are compared as a range: as a second join key they would have both sides dealt out anew.
+    same_game = (F.col("game_id") <= F.col("_game")) & (F.col("game_id") >= F.col("_game"))
+    joined = plays.join(roles, (F.col("play_id") == F.col("_play")) & same_game, "left")
+    return joined.select("game_id", "play_id", *[c for c in plays.columns if c not in ("game_id", "play_id")], *ATTRIBUTION_COLUMNS)
 
 
 def _role_case() -> str:

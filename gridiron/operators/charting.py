@@ -20,9 +20,10 @@ def distinct_charting(charting: DataFrame) -> DataFrame:
     Rows sharing a play id are exact copies, so keeping any one of them is
     the same as a full ``distinct``; unlike ``distinct``, de-duplicating on
     the key alone lets Catalyst prune the charting columns a query never
-    reads, down to the Parquet scan.
+    reads, down to the Parquet scan.  Dealing the rows out first keeps Spark from
+    sorting every file's rows before the shuffle; there are few copies to save.
     """
-    return charting.select("play_id", *CHARTING_COLUMNS).dropDuplicates(["play_id"])
+    return charting.select("play_id", *CHARTING_COLUMNS).repartition("play_id").dropDuplicates(["play_id"])
 
 
 def charted_plays(scored: DataFrame, charting: DataFrame) -> DataFrame:

@@ -193,7 +193,9 @@ def upsert_late_plays(spark: SparkSession, store: str, plays_raw: DataFrame, sta
     all its lines, whenever they landed.  Only the seasons of the new plays are read and rewritten.
     A merge that stopped part way is simply run again.
     """
-    lines, games = f"{store}/play_stats", plays_raw.select(F.col("gameId").alias("game_id"), "season").distinct()
+    lines = f"{store}/play_stats"
+    # Stored first: read several times, and small enough on disk to be sent to every task.
+    games = sinks.stage(plays_raw.select(F.col("gameId").alias("game_id"), "season").distinct(), "landed_games")
     # Lines that land before any play of their game have no season yet; every merge looks at those.
     (stats_raw.join(games, "game_id", "left").write.mode("append").partitionBy("season").parquet(lines))
     seasons = [r.season for r in games.select("season").distinct().collect()]
