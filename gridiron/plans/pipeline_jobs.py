@@ -176,6 +176,7 @@ def rebuild_season_partition(spark: SparkSession, root: str, season: int | None
 
 
 UPSERT_COLUMNS = [*standard.STANDARD_COLUMNS, "ep_before", "ep_after", "epa", "landed_at"]
+PLAY_KEYS = T.StructType([T.StructField("play_id", T.StringType()), T.StructField("season", T.IntegerType())])
 
 
 def scored_deliveries(plays_raw: DataFrame, stats_raw: DataFrame) -> DataFrame:
@@ -202,6 +203,10 @@ def upsert_late_plays(spark: SparkSession, store: str, plays_raw: DataFrame, sta
     known = (sinks.stored_table(spark, lines, T.StructType([*PLAY_STATS, T.StructField("season", T.IntegerType())]))
              .filter(sinks.in_seasons([*seasons, None])).drop("season").join(games, "game_id", "left_semi"))
     scored = scored_deliveries(plays_raw, known)
+    if not sinks.stored_table(spark, f"{store}/plays", PLAY_KEYS).filter(sinks.in_seasons(seasons)).isEmpty():
+        # What lands after a season's first plays is usually little, and needs few of the stored lines.
+        landed = sinks.stage(plays_raw.select(F.col("id").alias("play_id")).distinct(), "landed_plays")
+        known = known.join(landed, "play_id", "left_semi").select(*PLAY_STATS.names)
     sinks.upsert(scored, f"{store}/plays", ["play_id"], "landed_at")
     return sinks.stored_table(spark, f"{store}/plays", scored.schema)
 
