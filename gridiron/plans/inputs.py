@@ -71,14 +71,15 @@ class PlayData:
         Stat rows carry no season, so a range build would otherwise pivot
         every season's stats.  The semi-join key is the distinct game ids of
         the range (bounded by the schedule, a few thousand per season), which
-        adaptive execution broadcasts once measured.  A stat row only ever
-        meets a play of its own game, so this changes no result.
+        are sent to every task; otherwise Spark would shuffle all stat rows before it
+        has measured them.  A stat row only ever meets a play of its own game,
+        so this changes no result.
         """
         stats = self.table("play_stats")
         if self.seasons is None:
             return stats
         games = self.table("plays").select(F.col("gameId").alias("game_id")).distinct()
-        return stats.join(games, "game_id", "left_semi")
+        return stats.join(F.broadcast(games), "game_id", "left_semi")
 
     @cached_property
     def stats(self) -> DataFrame:
