@@ -72,8 +72,10 @@ def win_probability(plays: DataFrame) -> DataFrame:
     left = F.when(c("period") > 4, 0.0).otherwise((4 - c("period")) * 15 + c("clock_minutes") + c("clock_seconds") / 60)
     lead = (c("offense_score") - c("defense_score")).cast("double")
     yards = c("yards_to_goal").cast("double")
-    data = (plays.join(points.withColumnsRenamed({"team": "offense", "points": "_own"}), ["game_id", "offense"], "left")
-            .join(points.withColumnsRenamed({"team": "defense", "points": "_other"}), ["game_id", "defense"], "left")
+    # Both teams' scores in one row per game, so the plays are joined, and shuffled, once.
+    games = points.groupBy("game_id").agg(F.map_from_entries(F.collect_list(F.struct("team", "points"))).alias("_points"))
+    data = (plays.join(games, "game_id", "left")
+            .withColumns({"_own": F.try_element_at("_points", "offense"), "_other": F.try_element_at("_points", "defense")})
             .select("play_id", "game_id", "season",
                     F.when(c("_own") > c("_other"), 1).when(c("_own") < c("_other"), 0).alias("won"),
                     lead.alias("lead"), (lead / F.sqrt(F.greatest(left, F.lit(0.0)) + 1)).alias("lead_late"), left.alias("minutes_left"),
