@@ -51,25 +51,33 @@ ATTRIBUTION_COLUMNS = (
 ATTRIBUTE_PLAYS_COLUMNS = ["play_id", "game_id"] + ATTRIBUTION_COLUMNS
 
 
-def pivot_play_roles(stats: DataFrame) -> DataFrame:
-    """One row per (game_id, play_id) with each role's last athlete and the flags."""
-    kind = F.lower(F.col("stat_type"))
-    athlete = F.struct(F.col("athlete_id").alias("id"), F.col("athlete_name").alias("name"))
+def pivot_play_roles(lines: DataFrame) -> DataFrame:
+    """One row per (game_id, play_id) with each role's last athlete and the flags; ``lines`` as ``role_lines`` gives them."""
+    last = lambda value, types: F.max_by(value, F.when(F.col("stat_type").isin(types), F.col("stat_seq")))
     aggs = []
     for role, types in ROLE_STAT_TYPES.items():
-        aggs.append(F.max_by(athlete, F.when(kind.isin(types), F.col("stat_seq"))).alias(role))
+        name = "recovered_name" if role == "fumble_recovery" else "athlete_name"
+        aggs += [last("athlete_id", types).alias(f"{role}_id"), last(name, types).alias(f"{role}_name")]
     for flag, types in FLAG_STAT_TYPES.items():
-        aggs.append(F.max(F.when(kind.isin(types), F.lit(1))).alias(flag))
-    aggs.append(F.max_by(F.col("stat"), F.when(kind == "sack taken", F.col("stat_seq")))
-                .alias("sack_yards"))
-    pivot = stats.groupBy("game_id", "play_id").agg(*aggs)
-    out = [F.col("game_id"), F.col("play_id")]
-    for role in ROLES:
-        out += [F.col(f"{role}.id").alias(f"{role}_id"),
-                F.col(f"{role}.name").alias(f"{role}_name")]
-    out += [F.col(c) for c in ["completion", "sack", "sack_yards", "pass_breakup", "interception",
-                               "fumble", "touchdown"]]
-    return pivot.select(out)
+        aggs.append(F.max(F.when(F.col("stat_type").isin(types), F.lit(1))).alias(flag))
+    aggs.append(last("sack_yards", ["sack taken"]).alias("sack_yards"))
+    return lines.groupBy("game_id", "play_id").agg(*aggs).select("game_id", "play_id", *ATTRIBUTION_COLUMNS)
+
+
+def role_lines(stats: DataFrame) -> DataFrame:
+    """The stat lines that give a role or a flag, dealt out by play id, with lower-case types.
+
+    Expected points need the name of who recovered a fumble, but no other name.  That one has a column of
+    its own, so a job that reads no names doesn't send them all through the shuffle.
+    """
+    used = {t for types in [*ROLE_STAT_TYPES.values(), *FLAG_STAT_TYPES.values()] for t in types}
+    kind = F.lower("stat_type")
+    recovered = kind.isin(ROLE_STAT_TYPES["fumble_recovery"])
+    return (stats.filter(kind.isin(sorted(used)) & F.col("play_id").isNotNull())
+            .select("game_id", "play_id", "stat_seq", "athlete_id", F.when(~recovered, F.col("athlete_name")).alias("athlete_name"),
+                    F.when(recovered, F.col("athlete_name")).alias("recovered_name"), kind.alias("stat_type"),
+                    F.when(kind == "sack taken", F.col("stat")).alias("sack_yards"))
+            .repartition("play_id"))
 
 
 def attribute_plays(plays: DataFrame, stats: DataFrame) -> DataFrame:
@@ -78,10 +86,7 @@ def attribute_plays(plays: DataFrame, stats: DataFrame) -> DataFrame:
     ``plays`` are ingested plays (one row per play id); ``stats`` are stat rows,
     repeats allowed.  The result keeps every play column.
     """
-    used = [t for types in [*ROLE_STAT_TYPES.values(), *FLAG_STAT_TYPES.values()] for t in types]
-    lines = (stats.select("game_id", "play_id", "stat_seq", "athlete_id", "athlete_name", F.lower("stat_type").alias("stat_type"), "stat")
-             .filter(F.col("stat_type").isin(sorted(set(used))) & F.col("play_id").isNotNull()))
-    roles = pivot_play_roles(lines.repartition("play_id")).withColumnsRenamed({"game_id": "_game", "play_id": "_play"})
+    roles = pivot_play_roles(role_lines(stats)).withColumnsRenamed({"game_id": "_game", "play_id": "_play"})
     # Game ids are compared as a range: as a second join key they would have both sides dealt out anew.
     same_game = (F.col("game_id") <= F.col("_game")) & (F.col("game_id") >= F.col("_game"))
     joined = plays.join(roles, (F.col("play_id") == F.col("_play")) & same_game, "left")

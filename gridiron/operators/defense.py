@@ -70,6 +70,14 @@ DEFENSE_TYPES = {**LABEL_TYPES, **{c: "long" for c in [
     "interceptions", "pass_breakups", "stops", "tackles_for_loss", "forced_fumbles",
     "fumble_recoveries", "defensive_tds", "pass_rush_snaps", "run_defense_snaps"]}}
 
+# Charted play columns that the defense table reads.
+PLAY_COLUMNS = [
+    "season", "yards_gained", "is_pass", "complete", "touchdown", "interception", "sack",
+    "pass_breakup", "primary_pass_defender_id", "epa", "pressure", "tackle_primary",
+    "tackle_assist", "missed_tackle", "tfl", "stop", "forced_fumble", "fumble_recovery",
+    "defensive_td", "primary_defender_id", "pass_rusher_id", "sacker_id", "defender_id",
+]
+
 
 def defender_roles(charted: DataFrame) -> DataFrame:
     """One row per (play, credited player, role), with the play columns the metrics read."""

@@ -46,6 +46,14 @@ PASSING_TABLE_COLUMNS = [
     "epa_per_db_early", "epa_per_db_late",
 ]
 
+# Charted play columns that the passing table and its model read.
+PLAY_COLUMNS = [
+    "season", "play_type", "down", "distance", "yardline_100", "yards_gained", "passer_player_id",
+    "receiver_player_id", "is_pass", "complete", "touchdown", "interception", "sack", "sack_yards",
+    "next_possession", "epa", "scramble", "pressure", "blitz", "play_action_flag", "rpo",
+    "screen_pass_flag", "throwaway_flag", "air_yards", "yac", "time_to_throw_seconds",
+]
+
 
 def pass_rows(plays: DataFrame) -> DataFrame:
     """Plays typed as passes that name a passer."""

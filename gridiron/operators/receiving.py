@@ -45,6 +45,13 @@ RECEIVING_TYPES = {**LABEL_TYPES, **{c: "long" for c in [
     "games", "snaps", "routes", "targets", "receptions", "rec_yards", "rec_td", "drops", "fumbles",
     "air_yards", "yac", "team_pass_attempts", "team_air_yards"]}}
 
+# Charted play columns that the receiving table reads.
+PLAY_COLUMNS = [
+    "season", "offense", "yards_gained", "receiver_player_id", "is_pass", "complete", "touchdown",
+    "epa", "fumble_lost", "drop", "slot_aligned", "wide_aligned", "inline_aligned", "vs_man",
+    "vs_zone", "air_yards", "yac", "separation",
+]
+
 
 def targets(plays: DataFrame) -> DataFrame:
     """Plays typed as passes that name a receiver, keyed by player_id."""

@@ -38,6 +38,13 @@ RUSHING_TYPES = {**LABEL_TYPES, **{c: "long" for c in [
     "games", "snaps", "rush_att", "rush_yards", "rush_td", "fumbles", "yards_before_contact",
     "broken_tackles", "forced_missed_tackles"]}}
 
+# Charted play columns that the rushing table and its model read.
+PLAY_COLUMNS = [
+    "season", "down", "distance", "yardline_100", "yards_gained", "rusher_player_id", "is_rush",
+    "touchdown", "epa", "rpo", "read_option", "fumble_lost", "yards_before_contact",
+    "broken_tackles", "forced_missed_tackles", "defenders_in_box",
+]
+
 
 def carries(plays: DataFrame) -> DataFrame:
     """Plays typed as rushes that name a rusher, keyed by player_id."""

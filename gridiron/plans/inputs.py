@@ -46,15 +46,16 @@ class PlayData:
         self.__dict__.pop("charted", None)
         return self
 
-    def stage_charted(self) -> "PlayData":
-        """Read the charted plays from one stored copy.
+    def stage_charted(self, columns: list[str]) -> "PlayData":
+        """Read the charted plays, with just these ``columns``, from one stored copy.
 
         For jobs that read them in several branches.  Spark reuses a shuffle only
         between identical sub-plans, and column pruning makes each branch's plan
         differ, so without this every branch re-runs landing and attribution.  The
-        copy also cuts the lineage: a lost executor recomputes from it.
+        copy also cuts the lineage: a lost executor recomputes from it.  What ``columns``
+        leaves out is neither shuffled nor written.
         """
-        return self.use_stored_charted(stage(self.charted, "charted_plays"))
+        return self.use_stored_charted(stage(self.charted.select(*dict.fromkeys(columns)), "charted_plays"))
 
     def use_stored_charted(self, charted: DataFrame) -> "PlayData":
         """Take charted plays from a stored table, so the charting join runs once."""

@@ -14,7 +14,7 @@ def _passers(spark: SparkSession, root: str, rules: str = "coded", staged: bool
              ) -> tuple[PlayData, DataFrame]:
     data = PlayData(spark, root, rules)
     if staged:
-        data.stage_charted()
+        data.stage_charted(passing.PLAY_COLUMNS)
     return data, passing.passer_seasons(data.charted, rules)
 
 

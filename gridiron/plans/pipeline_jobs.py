@@ -33,6 +33,7 @@ PUBLISHED_PASSING_COLUMNS = ["season", "player_id", "team_id", "completion_pct",
 STORED_PLAY_COLUMNS = ["play_id", "season", "game_id", "next_down", "next_distance",
                        "next_yardline_100", "epa"]
 TABLES = ("passing", "rushing", "receiving", "defense")
+PLAYER_PLAY_COLUMNS = [c for table in (passing, rushing, receiving, defense) for c in table.PLAY_COLUMNS]
 
 
 def publish_rates(spark: SparkSession, root: str, team_ids: list[str] | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def write_player_csv(spark: SparkSession, root: str, out: str | None = None) ->
     """Write the four player tables as per-season CSV; return rows and columns read back."""
     path = out or sinks.output_path(spark, "player_csv")
     # Four tables and two models read the charted plays: one stored copy serves them all.
-    data = PlayData(spark, root).stage_charted()
+    data = PlayData(spark, root).stage_charted(PLAYER_PLAY_COLUMNS)
     stored = write_tables_csv(data, player_tables(data), path)
     counts = [df.groupBy("season").agg(F.count(F.lit(1)).cast("long").alias("rows"))
               .select(F.lit(name).alias("table"), "season", "rows",
@@ -110,7 +111,7 @@ def publish_player_tables(spark: SparkSession, root: str, team_ids: list[str] |
     only players whose roster team is listed.
     """
     path = out or sinks.output_path(spark, "published_tables")
-    data = PlayData(spark, root).stage_charted()
+    data = PlayData(spark, root).stage_charted(PLAYER_PLAY_COLUMNS)
     charted = data.charted
     defenders = defense.defender_seasons(charted).filter("_coverage_plays > 0 or _tackle_plays > 0")
     columns = {

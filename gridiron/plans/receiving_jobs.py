@@ -13,7 +13,7 @@ def _receivers(spark: SparkSession, root: str, staged: bool = False
                ) -> tuple[PlayData, DataFrame]:
     data = PlayData(spark, root)
     if staged:
-        data.stage_charted()
+        data.stage_charted(receiving.PLAY_COLUMNS)
     return data, receiving.receiver_seasons(data.charted)
 
 

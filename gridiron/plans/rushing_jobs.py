@@ -37,7 +37,7 @@ def rushing_table(spark: SparkSession, root: str, with_model: bool = True) -> Da
     data = PlayData(spark, root)
     if with_model:
         # The rusher aggregate and the model both read the plays.
-        data.stage_charted()
+        data.stage_charted(rushing.PLAY_COLUMNS)
     r = rushing.rusher_seasons(data.charted)
     over = None
     if with_model:
