@@ -9,6 +9,7 @@ properties shares one plan (Spark reuses identical exchanges).
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridiron.functions.ep import STOCK_MODEL, EPModel
 from gridiron.operators import attribution, charting, ingest, rosters, standard
-from gridiron.sources.sinks import stage
+from gridiron.sources.sinks import small_tasks, stage
 from gridiron.sources.tables import read_table
 
 class PlayData:
@@ -55,7 +56,12 @@ class PlayData:
         copy also cuts the lineage: a lost executor recomputes from it.  What ``columns``
         leaves out is neither shuffled nor written.
         """
-        return self.use_stored_charted(stage(self.charted.select(*dict.fromkeys(columns)), "charted_plays"))
+        with self.small_tasks():
+            return self.use_stored_charted(stage(self.charted.select(*dict.fromkeys(columns)), "charted_plays"))
+
+    def small_tasks(self) -> AbstractContextManager[None]:
+        """Store derived plays inside this, so that no task gets too many of them."""
+        return small_tasks(self.spark, self.table("plays").count())
 
     def use_stored_charted(self, charted: DataFrame) -> "PlayData":
         """Take charted plays from a stored table, so the charting join runs once."""
