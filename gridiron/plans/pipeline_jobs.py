@@ -129,13 +129,15 @@ def publish_player_tables(spark: SparkSession, root: str, team_ids: list[str] |
 
 def store_scored_plays(data: PlayData, path: str) -> DataFrame:
     """Write scored standard plays partitioned by season; return the stored table."""
-    sinks.write_partitioned_parquet(data.scored, path)
+    with data.small_tasks():
+        sinks.write_partitioned_parquet(data.scored, path)
     return data.spark.read.parquet(path)
 
 
 def store_charted_plays(data: PlayData, path: str) -> DataFrame:
     """Write scored plays with their charting columns, partitioned by season; return them."""
-    sinks.write_partitioned_parquet(data.charted, path)
+    with data.small_tasks():
+        sinks.write_partitioned_parquet(data.charted, path)
     return data.in_range(data.spark.read.parquet(path))
 
 
