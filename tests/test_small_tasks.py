@@ -6,6 +6,7 @@ import pytest
 
 from gridiron.plans import inputs, pipeline_jobs
 from gridiron.sources import sinks
+from gridiron.streaming import ingest as streaming
 
 PARTS = "spark.sql.shuffle.partitions"
 
@@ -34,3 +35,10 @@ def test_a_season_build_stores_many_plays_by_many_tasks(spark, tmp_path, monkeyp
     data = inputs.PlayData(spark, str(tmp_path))
     pipeline_jobs.store_charted_plays(data.use_stored_charted(data.table("plays")), str(tmp_path / "out"))
     assert seen == [parts + 3]
+
+
+def test_many_streamed_plays_are_merged_by_many_tasks(spark, tmp_path, monkeypatch, parts):
+    seen = []
+    monkeypatch.setattr(sinks, "upsert", lambda batch, *_: seen.append(int(batch.sparkSession.conf.get(PARTS))))
+    streaming.start_play_ingest(spark, streaming.landing_glob(str(tmp_path), "plays"), str(tmp_path / "out")).awaitTermination()
+    assert seen == [parts + 3]
