@@ -11,6 +11,7 @@ kind are encoded directly.
 from __future__ import annotations
 
 import functools
+import os
 import re
 
 import numpy as np
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 from gridiron.llm.words import _SPACE, Words, raw_text
 
-#: Ids kept for known pieces before the table starts afresh.
+#: Ids kept for known pieces before those not met again are forgotten.
 KNOWN_IDS = 6_000_000
 #: New pieces encoded at once, as the tokenizer returns far more than their ids.
 _LEARNT = 4096
@@ -37,7 +38,11 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @functools.cache
 def encoder(path: str) -> Encoder:
-    """The encoder of a tokenizer file, which a Python worker keeps for its next tasks."""
+    """The encoder of a tokenizer file, which a Python worker keeps for its next tasks.
+
+    Spark already runs a task on every core, so the tokenizer uses one thread unless the environment says otherwise.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 
@@ -46,13 +51,19 @@ class Encoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
         self.at = self.length = np.zeros(0, dtype=np.int32)
+        self.again = np.zeros(0, dtype=bool)
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def _forget(self) -> None:
+        """Keep only the pieces met again since the last time, or none if they alone take over half the room."""
+        keep = self.again if self.length[self.again].sum() <= KNOWN_IDS // 2 else np.zeros_like(self.again)
+        self.ids = self.ids[spread(self.at[keep], self.length[keep])]
+        self.keys, self.length = self.keys[keep], self.length[keep]
+        self.at = (np.cumsum(self.length) - self.length).astype(np.int32)
+        self.again = np.zeros(len(self.keys), dtype=bool)
+
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces (keys ascending, none known yet)."""
         lengths, ids = [], []
@@ -64,6 +75,7 @@ class Encoder:
         place = np.searchsorted(self.keys, keys)
         self.at = np.insert(self.at, place, len(self.ids) + np.cumsum(length) - length)
         self.length = np.insert(self.length, place, length)
+        self.again = np.insert(self.again, place, False)
         self.keys = np.insert(self.keys, place, keys)
         self.ids = np.concatenate([self.ids, flat])
 
@@ -79,11 +91,10 @@ class Encoder:
             cuts = np.append(cuts, len(data))
         pieces = Words(data, offsets, cuts[:-1], cuts[1:], np.searchsorted(cuts[:-1], offsets))
         hashes = pieces.hashes()
-        at, lengths = self._find(hashes)
+        if len(self.ids) > KNOWN_IDS:
+            self._forget()
+        at, lengths = self._find(hashes, mark=True)
         if (missing := np.flatnonzero(lengths < 0)).size:
-            if len(self.ids) > KNOWN_IDS:
-                self._forget()
-                missing = np.arange(len(hashes))
             keys, one = np.unique(hashes[missing], return_index=True)
             one = missing[one]
             self._learn(keys, [data[a:b].tobytes().decode() for a, b in zip(pieces.starts[one], pieces.ends[one])])
@@ -92,12 +103,15 @@ class Encoder:
         first = np.concatenate([[0], np.cumsum(lengths)])[pieces.first]
         return self._direct(texts, data, offsets, ids, first)
 
-    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids of each piece begin and how many there are, -1 for unknown pieces."""
+    def _find(self, hashes: np.ndarray, mark: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each piece begin and how many there are, -1 for unknown pieces; ``mark`` notes the known ones as met again."""
         if not len(self.keys):
             return np.zeros(len(hashes), dtype=np.int64), np.full(len(hashes), -1)
         k = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return self.at[k].astype(np.int64), np.where(self.keys[k] == hashes, self.length[k], -1).astype(np.int64)
+        known = self.keys[k] == hashes
+        if mark:
+            self.again[k[known]] = True
+        return self.at[k].astype(np.int64), np.where(known, self.length[k], -1).astype(np.int64)
 
     def _direct(self, texts, data, offsets, ids, first):
         """Encode the texts with other white space as a whole."""

@@ -7,10 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from gridiron.llm import contamination, packing, quality, repeated_passages, shingle_join, token_files, toxicity
+from gridiron.llm import contamination, packing, quality, repeated_passages, shingle_join, token_files, tokenization, toxicity
 
 
 def ids(tokenizer: Tokenizer, text: str | None, end: int) -> list[int]:
@@ -129,6 +130,25 @@ def test_token_files_round_trip(docs, corpus, tokenizers):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in got} == want
 
 
+def test_full_table_keeps_the_pieces_met_again(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokenization, "KNOWN_IDS", 300)
+    path = f"{tokenizers}/word_bpe_49k.json"
+    own, known, learnt = Tokenizer.from_file(path), tokenization.Encoder(path), Counter()
+    learn = known._learn
+    monkeypatch.setattr(known, "_learn", lambda keys, pieces: (learnt.update(pieces), learn(keys, pieces)))
+    for i in range(40):
+        text = f"every text says this, and rare{i}a rare{i}b rare{i}c"
+        got, _ = known.encode(pa.array([text]))
+        assert got.tolist() == own.encode(text, add_special_tokens=False).ids
+        assert len(known.ids) < 300 + 50
+    assert learnt[" says"] == 1
+    for i in range(40):  # all pieces return each time, and take more than the room there is
+        texts = [" ".join(f"w{k}x" for k in range(200)), f"new{i}"]
+        got, first = known.encode(pa.array(texts))
+        assert [got[a:b].tolist() for a, b in zip(first, first[1:])] == [
+            own.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_places_every_token_once(docs, corpus, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     own = Tokenizer.from_file(path)
